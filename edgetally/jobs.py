@@ -335,3 +335,84 @@ def rollup_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RU.late_requests(_table(spark, tables_dir, "raw_requests"))
+
+
+# --- loads that write an archive ------------------------------------------------------------
+
+
+def _staged_archive(spark: SparkSession, tables_dir: str, purpose: str) -> str:
+    from edgetally.plans.ingest import stage_archive_copy
+
+    return stage_archive_copy(spark, _archive(spark, tables_dir).select(*A.ARCHIVE_COLUMNS), purpose)
+
+
+def load_pulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every landed adaptive pull to a copy of the archive; return the archive afterwards."""
+    from edgetally.plans.ingest import apply_pulls
+
+    path = _staged_archive(spark, tables_dir, "load-pulls")
+    apply_pulls(spark, path, _pulls(spark, tables_dir))
+    return A.read_archive(spark, path).select(*A.ARCHIVE_COLUMNS)
+
+
+def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run report of loading every landed adaptive pull into a copy of the archive."""
+    from edgetally.plans.ingest import apply_pulls
+
+    path = _staged_archive(spark, tables_dir, "ingest-report")
+    return apply_pulls(spark, path, _pulls(spark, tables_dir))
+
+
+def replace_window_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace each zone's newest applicable run window in a copy of the archive; return it afterwards."""
+    from edgetally.plans.ingest import replace_newest_windows
+
+    path = _staged_archive(spark, tables_dir, "replace-window")
+    replace_newest_windows(spark, path, _pulls(spark, tables_dir))
+    return A.read_archive(spark, path).select(*A.ARCHIVE_COLUMNS)
+
+
+def load_raw_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roll raw lines up to hours and replace each zone's covered window in a copy of the archive."""
+    from edgetally.plans.ingest import load_rollup
+
+    path = _staged_archive(spark, tables_dir, "load-raw")
+    load_rollup(spark, path, RU.rollup_hourly(_table(spark, tables_dir, "raw_requests")))
+    return A.read_archive(spark, path).select(*A.ARCHIVE_COLUMNS)
+
+
+def _as_stream_source(path: str) -> str:
+    # A file stream watches a folder or a glob; a glob also covers a table stored as one file.
+    return path.rstrip("/") + "*"
+
+
+def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed pulls into a copy of the archive until all are consumed; return the archive."""
+    from edgetally.streaming.ingest import ingest_stream as start
+
+    path = _staged_archive(spark, tables_dir, "ingest-stream")
+    checkpoint = session.scratch_dir(spark, "ingest-stream-checkpoint")
+    query = start(spark, _as_stream_source(table_path(tables_dir, "api_pulls")), path, checkpoint)
+    query.awaitTermination()
+    return A.read_archive(spark, path).select(*A.ARCHIVE_COLUMNS)
+
+
+def rollup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw lines into complete hourly rows (four hours of lateness); return the hours emitted."""
+    from edgetally.streaming.rollup import start_rollup
+
+    session.configure(spark)
+    sink = session.scratch_dir(spark, "rollup-stream-sink")
+    checkpoint = session.scratch_dir(spark, "rollup-stream-checkpoint")
+    query = start_rollup(spark, _as_stream_source(table_path(tables_dir, "raw_requests")), sink, checkpoint)
+    query.awaitTermination()
+    return spark.read.schema(A.ARCHIVE_WITH_DAY).parquet(sink).select(*A.ARCHIVE_COLUMNS)
+
+
+def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the archive and its six views, then count each view's rows through Spark SQL."""
+    from edgetally.plans.views import register_views as register
+
+    names = register(spark, _archive(spark, tables_dir), AS_OF)
+    sql = " UNION ALL ".join(f"SELECT '{n}' AS view, COUNT(*) AS rows FROM {n}" for n in names)
+    return spark.sql(sql)
