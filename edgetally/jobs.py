@@ -279,6 +279,11 @@ def unwrap_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RS.unwrap_groups(RS.parse_pulls(pulls))
 
 
+def _batch(spark: SparkSession, tables_dir: str) -> RN.PullBatch:
+    session.checkpoint_root(spark)
+    return RN.PullBatch(_pulls(spark, tables_dir)).materialize()
+
+
 def normalize_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RN.PullBatch(_pulls(spark, tables_dir)).rows
 
@@ -288,11 +293,11 @@ def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pull_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RN.pull_winners(RN.PullBatch(_pulls(spark, tables_dir)))
+    return RN.pull_winners(_batch(spark, tables_dir))
 
 
 def superseded_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RN.superseded_runs(RN.PullBatch(_pulls(spark, tables_dir)))
+    return RN.superseded_runs(_batch(spark, tables_dir))
 
 
 def hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,11 +324,11 @@ def reconcile_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.replace_window(_archive(spark, tables_dir), RN.PullBatch(_pulls(spark, tables_dir)))
+    return RP.replace_window(_archive(spark, tables_dir), _batch(spark, tables_dir))
 
 
 def upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RP.upsert(_archive(spark, tables_dir), RN.PullBatch(_pulls(spark, tables_dir)))
+    return RP.upsert(_archive(spark, tables_dir), _batch(spark, tables_dir))
 
 
 # --- raw request lines ---------------------------------------------------------------------

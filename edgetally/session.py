@@ -26,10 +26,19 @@ _SESSION_SETTINGS = {
 }
 
 
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_DEFAULT = "10000"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings every job needs (UTC, AQE, dynamic overwrite)."""
     for key, value in _SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    # Listing a day-partitioned archive starts one task per folder by default;
+    # a few tasks per core lists as fast with far less scheduling overhead.
+    if spark.conf.get(_LISTING_PARALLELISM, _LISTING_DEFAULT) == _LISTING_DEFAULT:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(_LISTING_PARALLELISM, str(min(int(_LISTING_DEFAULT), max(8, 4 * cores))))
     return spark
 
 
