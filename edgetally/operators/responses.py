@@ -98,10 +98,14 @@ def pull_outcomes_daily(pulls: DataFrame) -> DataFrame:
     )
 
 
-def unwrap_groups(parsed: DataFrame) -> DataFrame:
-    """One raw row per adaptive group of each ok pull (first zone only), before any defaults."""
+def unwrap_groups(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One raw row per adaptive group of each ok pull (first zone only), before any defaults.
+
+    ``keep`` names extra pull columns carried onto every group row.
+    """
+    keep = keep or []
     return parsed.filter(F.col("adaptive").isNotNull()).select(
-        "pull_id", "run_id", "zone", F.explode("adaptive").alias("g")
+        "pull_id", "run_id", "zone", *keep, F.explode("adaptive").alias("g")
     ).select(
         "pull_id",
         "run_id",
@@ -113,13 +117,14 @@ def unwrap_groups(parsed: DataFrame) -> DataFrame:
         F.col("g.count").alias("count"),
         F.col("g.sum.edgeResponseBytes").alias("bytes"),
         F.col("g.avg.sampleInterval").alias("sample_interval"),
+        *keep,
     )
 
 
 HOUR_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 
 
-def normalize_groups(raw_groups: DataFrame) -> DataFrame:
+def normalize_groups(raw_groups: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed archive rows from raw groups, with defaults and the half-to-even estimate.
 
     Unknown path or country become ``''``; a null or zero interval becomes
@@ -139,6 +144,7 @@ def normalize_groups(raw_groups: DataFrame) -> DataFrame:
         interval.alias("sample_interval"),
         estimate(F.col("count"), interval).alias("est_requests"),
         F.coalesce(F.col("bytes"), F.lit(0)).cast("long").alias("bytes"),
+        *(keep or []),
     )
 
 
