@@ -30,6 +30,15 @@ def share(requests: Column, total: Column) -> Column:
     return F.round(F.try_divide(F.lit(100.0) * requests.cast("double"), total.cast("double")), 1)
 
 
+def share_of_total(df: DataFrame, column: str, by: list[str] | None = None, name: str = "pct") -> DataFrame:
+    """Add ``name``: each row's percent of the total of ``column`` within ``by`` (one decimal).
+
+    Applied after aggregation, so the window holds one row per group, not raw rows.
+    """
+    total = F.sum(column).over(Window.partitionBy(*(by or [])))
+    return df.withColumn(name, share(F.col(column), total))
+
+
 def category_hourly(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """Requests and bytes per zone, hour and category over all statuses and all time."""
     return (
@@ -70,8 +79,7 @@ def category_totals(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     per_category = (
         classify(df, rules).groupBy("zone", "category").agg(F.sum("est_requests").cast("long").alias("requests"))
     )
-    zone_total = F.sum("requests").over(Window.partitionBy("zone"))
-    return per_category.withColumn("pct", share(F.col("requests"), zone_total))
+    return share_of_total(per_category, "requests", ["zone"])
 
 
 def category_summary(
@@ -235,11 +243,32 @@ def new_spam_paths(df: DataFrame, as_of: _dt.datetime, days: int = 1, rules: lis
     )
 
 
-def approx_distinct_spam_paths(df: DataFrame, rsd: float = 0.01, rules: list[Rule] | None = None) -> DataFrame:
-    """Approximate distinct spam paths per zone and UTC day (HyperLogLog++, ``rsd`` relative error)."""
-    spam = in_categories(classify(df, rules), "spam")
-    return spam.groupBy("zone", F.to_date("ts").alias("d")).agg(
-        F.approx_count_distinct("path", rsd).cast("double").alias("paths")
+EXACT_BELOW = 1000
+
+
+def approx_distinct_spam_paths(
+    df: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW, rules: list[Rule] | None = None
+) -> DataFrame:
+    """Approximate distinct spam paths per zone and UTC day.
+
+    A HyperLogLog++ sketch (``rsd`` relative error) is built per group with
+    partial aggregation.  For tiny sets a collision of one register is already
+    several percent, so groups estimated below ``exact_below`` are counted
+    exactly; they hold few distinct paths by definition, and only their rows
+    (selected by a semi-join, which adaptive execution broadcasts or splits
+    when skewed) take part in that second, exact pass.
+    """
+    spam = in_categories(classify(df, rules), "spam").select("zone", F.to_date("ts").alias("d"), "path")
+    sketch = spam.groupBy("zone", "d").agg(F.approx_count_distinct("path", rsd).alias("approx"))
+    small = sketch.filter(F.col("approx") < exact_below).select("zone", "d")
+    exact = (
+        spam.join(small, ["zone", "d"], "left_semi")
+        .distinct()
+        .groupBy("zone", "d")
+        .agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return sketch.join(exact, ["zone", "d"], "left").select(
+        "zone", "d", F.coalesce(F.col("exact"), F.col("approx")).cast("double").alias("paths")
     )
 
 
