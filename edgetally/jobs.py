@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from edgetally import session
 from edgetally.functions import rules as R
-from edgetally.functions import time as tm
 from edgetally.functions.labels import label_posts as _label_posts
 from edgetally.operators import fallback as FB
 from edgetally.operators import quality as Q
@@ -39,6 +38,7 @@ RETENTION_DAYS = 30
 WINDOW_SINCE = _dt.datetime(2026, 6, 1, tzinfo=_dt.timezone.utc)
 WINDOW_UNTIL = _dt.datetime(2026, 6, 15, tzinfo=_dt.timezone.utc)
 SITE_ORIGIN = "https://site.example"
+KEY_AND_ESTIMATE = ["zone", "ts", "path", "country", "status", "est_requests"]
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,15 +89,12 @@ def classify(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_with_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    archive = _archive(spark, tables_dir).select(*RS_KEY_EST)
+    archive = _archive(spark, tables_dir).select(*KEY_AND_ESTIMATE)
     return R.classify_with_table(archive, _table(spark, tables_dir, "path_rules"))
 
 
-RS_KEY_EST = ["zone", "ts", "path", "country", "status", "est_requests"]
-
-
 def reclassify_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    archive = _archive(spark, tables_dir).select(*RS_KEY_EST)
+    archive = _archive(spark, tables_dir).select(*KEY_AND_ESTIMATE)
     old = archive.withColumn("old_category", R.category())
     both = R.classify_with_table(old, _table(spark, tables_dir, "path_rules")).withColumnRenamed(
         "category", "new_category"
