@@ -108,6 +108,29 @@ def collect_rules(rules_df: DataFrame, limit: int = INLINE_RULE_LIMIT) -> list[R
     return [Rule(r["category"], r["match_kind"], r["pattern"]) for r in rows]
 
 
+def winning_rule(df: DataFrame, rules_df: DataFrame, limit: int = INLINE_RULE_LIMIT) -> DataFrame:
+    """Add ``rule_id``: the id of the first rule matching each path (null when none matches)."""
+    rows = (
+        rules_df.filter(F.col("match_kind").isin("exact", "prefix") & F.col("pattern").isNotNull())
+        .orderBy("rule_order", "rule_id")
+        .select("rule_id", "match_kind", "pattern")
+        .limit(limit + 1)
+        .collect()
+    )
+    if len(rows) > limit:
+        winners = _matches(df.select("path").distinct(), rules_df).groupBy("path").agg(
+            F.min_by("rule_id", "rank").alias("rule_id")
+        )
+        return df.join(winners, "path", "left").select(*df.columns, "rule_id")
+    p = F.col("path")
+    expr = None
+    for r in rows:
+        cond = p == F.lit(r["pattern"]) if r["match_kind"] == "exact" else p.startswith(F.lit(r["pattern"]))
+        value = F.lit(r["rule_id"]).cast("long")
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return df.withColumn("rule_id", expr.otherwise(F.lit(None).cast("long")) if expr is not None else F.lit(None).cast("long"))
+
+
 def classify_with_table(df: DataFrame, rules_df: DataFrame, limit: int = INLINE_RULE_LIMIT) -> DataFrame:
     """Add ``category`` from a user-edited rule table (first matching rule wins, default spam)."""
     rules = collect_rules(rules_df, limit)
@@ -116,32 +139,36 @@ def classify_with_table(df: DataFrame, rules_df: DataFrame, limit: int = INLINE_
     return _classify_by_join(df, rules_df)
 
 
-def _classify_by_join(df: DataFrame, rules_df: DataFrame) -> DataFrame:
-    """Exact rule matching for large rule tables, as equi-joins on the distinct paths.
-
-    Every candidate rule of a path is either an exact rule on the whole path or
-    a prefix rule on one of its prefixes whose length some prefix rule has; the
-    winner is the candidate with the smallest (rule_order, rule_id).
-    """
+def _matches(paths: DataFrame, rules_df: DataFrame) -> DataFrame:
+    """Every (path, matching rule) pair as equi-joins: exact rules on the whole path, prefix
+    rules on the path's prefix of each length some prefix rule has."""
     rules = rules_df.filter(F.col("pattern").isNotNull()).select(
-        "pattern", "category", F.struct("rule_order", "rule_id").alias("rank"), "match_kind"
+        "pattern", "category", "rule_id", F.struct("rule_order", "rule_id").alias("rank"), "match_kind"
     )
     exact = rules.filter(F.col("match_kind") == "exact").drop("match_kind")
     prefix = rules.filter(F.col("match_kind") == "prefix").drop("match_kind")
     # Distinct prefix lengths: bounded by the longest pattern, a scalar aggregate.
     lengths_row = prefix.agg(F.array_sort(F.collect_set(F.length("pattern"))).alias("lens")).first()
     lengths = [int(x) for x in (lengths_row["lens"] if lengths_row and lengths_row["lens"] else [])]
-
-    paths = df.select("path").distinct()
-    candidates = paths.join(exact, paths["path"] == exact["pattern"]).select("path", "rank", "category")
+    cols = ["path", "rank", "category", "rule_id"]
+    candidates = paths.join(exact, paths["path"] == exact["pattern"]).select(*cols)
     if lengths:
-        probes = paths.select(
-            "path", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("n")
-        ).filter(F.length("path") >= F.col("n"))
-        probes = probes.withColumn("pattern", F.expr("substring(path, 1, n)")).drop("n")
-        candidates = candidates.unionByName(
-            probes.join(prefix, "pattern").select("path", "rank", "category")
+        probes = paths.select("path", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("n")).filter(
+            F.length("path") >= F.col("n")
         )
+        probes = probes.withColumn("pattern", F.expr("substring(path, 1, n)")).drop("n")
+        candidates = candidates.unionByName(probes.join(prefix, "pattern").select(*cols))
+    return candidates
+
+
+def _classify_by_join(df: DataFrame, rules_df: DataFrame) -> DataFrame:
+    """Exact rule matching for large rule tables, as equi-joins on the distinct paths.
+
+    Every candidate rule of a path is either an exact rule on the whole path or
+    a prefix rule on one of its prefixes whose length some prefix rule has; the
+    winner is the candidate with the smallest (rule_order, rule_id).
+    """
+    candidates = _matches(df.select("path").distinct(), rules_df)
     winners = candidates.groupBy("path").agg(F.min_by("category", "rank").alias("category"))
     return (
         df.join(winners, "path", "left")

@@ -107,6 +107,10 @@ def reclassify_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rule_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return REP.rule_coverage(_archive(spark, tables_dir), _table(spark, tables_dir, "path_rules"))
+
+
 # --- reports -------------------------------------------------------------------------------
 
 

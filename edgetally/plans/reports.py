@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from edgetally.functions import time as tm
 from edgetally.functions.filters import LEGITIMATE, in_categories, successful
-from edgetally.functions.rules import CATEGORIES, Rule, classify
+from edgetally.functions.rules import CATEGORIES, DEFAULT_CATEGORY, Rule, classify, winning_rule
 from edgetally.operators.topk import top_k
 
 
@@ -291,3 +291,26 @@ def approx_hourly_percentiles(df: DataFrame, accuracy: int = 10_000) -> DataFram
             F.col("q")[2].cast("long").alias("p99"),
         )
     )
+
+
+def rule_coverage(df: DataFrame, rules_df: DataFrame) -> DataFrame:
+    """Per zone and rule: archive rows and requests that the rule labels (first match wins).
+
+    Rows no rule matches fall to the default category under a null ``rule_id``.
+    Rules that label nothing have no row.  Helps see which edited rules matter.
+    """
+    labelled = winning_rule(df.select("zone", "path", "est_requests"), rules_df)
+    per_rule = labelled.groupBy("zone", "rule_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("est_requests").cast("long").alias("requests")
+    )
+    rules = rules_df.select("rule_id", "rule_order", "category", "match_kind", "pattern")
+    return per_rule.join(rules, "rule_id", "left").select(
+        "zone",
+        "rule_id",
+        "rule_order",
+        F.coalesce("category", F.lit(DEFAULT_CATEGORY)).alias("category"),
+        "match_kind",
+        "pattern",
+        "rows",
+        "requests",
+    )

@@ -79,3 +79,22 @@ def test_classification_runs_in_codegen_without_python(spark):
     df = spark.createDataFrame([("/blog/a/",)], "path string")
     plan = R.classify(df)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_winning_rule_join_matches_case_expression(spark, sf001):
+    from edgetally.sources.tables import read_table
+
+    archive = read_table(spark, sf001, "requests_hourly").select("zone", "ts", "path", "country", "status")
+    rules = read_table(spark, sf001, "path_rules")
+    inline = R.winning_rule(archive, rules)
+    joined = R.winning_rule(archive, rules, limit=0)
+    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+
+
+def test_winning_rule_ids(spark):
+    df = spark.createDataFrame([(p,) for p in PATHS], "path string")
+    got = {r["path"]: r["rule_id"] for r in R.winning_rule(df, _rules(spark, EDITED)).collect()}
+    assert got == {
+        "/blog/wp-login.php": 1, "/blog/post/": 2, "/": 3, "/docs/ a": 4, "/docs/a": 5,
+        "/x": None, "/nothing": None, "": None,
+    }
