@@ -16,6 +16,8 @@ nothing.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +26,10 @@ from edgetally.plans.ingest import apply_pulls
 from edgetally.schema import PULLS_SCHEMA
 
 
+def _stable_id(text: str) -> str:
+    return hashlib.sha1(text.encode()).hexdigest()[:12]
+
+
 def pull_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed pulls as a stream, read with their declared schema in file arrival order."""
     reader = spark.readStream.schema(PULLS_SCHEMA)
@@ -47,15 +53,22 @@ def ingest_stream(
     otherwise it polls at ``processing_time`` until stopped.
     """
     session.configure(spark)
+    landed = f"{archive_path.rstrip('/')}/_staging/stream-{_stable_id(checkpoint)}"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_pulls(batch.sparkSession, archive_path, batch)
+        # Micro-batches are planned in the stream's own session, where adaptive
+        # execution is off.  Landing the batch once and loading it from the outer
+        # session keeps the load's joins adaptive, and gives a replayed batch the
+        # same input.
+        folder = f"{landed}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        apply_pulls(spark, archive_path, spark.read.schema(PULLS_SCHEMA).parquet(folder))
 
     writer = (
         pull_stream(spark, landing, max_files_per_trigger)
         .writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", checkpoint)
-        .queryName(f"ingest-{abs(hash(archive_path)) % 10**8}")
+        .queryName(f"ingest-{_stable_id(archive_path)}")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
