@@ -169,7 +169,9 @@ def export_dashboard(
         written = {}
         for name, (frame, parts) in datasets.items():
             target = os.path.join(out, name)
-            writer = frame.coalesce(8).write.mode("errorifexists").option("ignoreNullFields", "false")
+            # The datasets are small aggregates: one file per period (and granularity).
+            clustered = frame.repartition(*parts) if parts else frame.coalesce(1)
+            writer = clustered.write.mode("errorifexists").option("ignoreNullFields", "false")
             if parts:
                 writer = writer.partitionBy(*parts)
             writer.json(target)

@@ -162,3 +162,104 @@ def land(responses: DataFrame, run_id: int, first_pull_id: int = 0) -> DataFrame
         "pull_id", F.lit(run_id).cast("long").alias("run_id"), "zone", "dataset", "since", "until", "pulled_at",
         "http_status", "body",
     )
+
+
+class ReplayTransport:
+    """Answers requests from recorded responses in a folder (no network).
+
+    A recording is ``<zone>_<dataset>_<since>_<until>.json`` with the bounds
+    as ``YYYYMMDDTHHMMSSZ``; its content is the response body, answered with
+    status 200.  A request without a recording gets status 404 and no body.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    @staticmethod
+    def file_name(zone: str, dataset: str, since: _dt.datetime, until: _dt.datetime) -> str:
+        def stamp(t: _dt.datetime) -> str:
+            return tm.utc(t).strftime("%Y%m%dT%H%M%SZ")
+
+        return f"{zone}_{dataset}_{stamp(since)}_{stamp(until)}.json"
+
+    def __call__(self, request: dict[str, Any]) -> tuple[int | None, str | None]:
+        name = self.file_name(request["zone"], request["dataset"], request["since"], request["until"])
+        path = os.path.join(self.folder, name)
+        if not os.path.exists(path):
+            return 404, None
+        with open(path, encoding="utf-8") as fh:
+            return 200, fh.read()
+
+
+try:
+    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+except ImportError:  # older PySpark without the Python data source API
+    DataSource = None
+
+
+if DataSource is not None:
+
+    class _Chunk(InputPartition):
+        def __init__(self, since: _dt.datetime, until: _dt.datetime):
+            self.since = since
+            self.until = until
+
+    class CdnAnalyticsReader(DataSourceReader):
+        def __init__(self, options: dict[str, str]):
+            self.zone = options["zone"]
+            self.dataset = options.get("dataset", ADAPTIVE)
+            self.since = tm.utc(options["since"])
+            self.until = tm.utc(options["until"])
+            self.endpoint = options.get("endpoint")
+            self.replay_dir = options.get("replay_dir")
+            self.token_env = options.get("token_env", "CDN_API_TOKEN")
+            self.timeout = int(options.get("timeout", TIMEOUT_SECONDS))
+
+        def partitions(self):
+            chunks, start = [], self.since
+            while start < self.until:
+                end = min(start + _dt.timedelta(hours=24), self.until)
+                chunks.append(_Chunk(start, end))
+                start = end
+            return chunks
+
+        def read(self, partition: _Chunk):
+            if self.replay_dir:
+                transport: Transport = ReplayTransport(self.replay_dir)
+            else:
+                transport = HttpTransport(self.endpoint, self.token_env, self.timeout)
+            request = {"zone": self.zone, "dataset": self.dataset, "since": partition.since, "until": partition.until}
+            status, text = transport(request)
+            yield (
+                self.zone,
+                self.dataset,
+                partition.since,
+                partition.until,
+                _dt.datetime.now(_dt.timezone.utc),
+                status,
+                text,
+            )
+
+    class CdnAnalyticsSource(DataSource):
+        """``spark.read.format("cdn_analytics")``: one input partition per 24-hour chunk of the window.
+
+        Options: ``zone``, ``since``, ``until`` (ISO-8601), ``dataset``, and either
+        ``endpoint`` (with ``token_env``, ``timeout``) or ``replay_dir``.
+        """
+
+        @classmethod
+        def name(cls) -> str:
+            return "cdn_analytics"
+
+        def schema(self) -> str:
+            return LANDED_SCHEMA
+
+        def reader(self, schema) -> DataSourceReader:
+            return CdnAnalyticsReader(self.options)
+
+
+def register_source(spark: SparkSession) -> None:
+    """Make ``spark.read.format("cdn_analytics")`` available in this session."""
+    if DataSource is None:
+        raise RuntimeError("this PySpark has no Python data source API")
+    spark.dataSource.register(CdnAnalyticsSource)

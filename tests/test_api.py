@@ -46,3 +46,28 @@ def test_read_api_lands_one_answer_per_chunk(spark):
     pulls = api.land(landed, run_id=7)
     audit = RS.audit_responses(pulls).collect()
     assert {a.outcome for a in audit} == {"ok"} and {a.run_id for a in audit} == {7}
+
+
+def test_data_source_replays_recorded_chunks(spark, scratch):
+    import os
+
+    since = dt.datetime(2026, 6, 1, tzinfo=UTC)
+    until = since + dt.timedelta(hours=48)
+    replay = os.path.join(scratch, "replay")
+    os.makedirs(replay)
+    # A made-up recorded answer for the first chunk only.
+    first = api.ReplayTransport.file_name("zone1", ADAPTIVE, since, since + dt.timedelta(hours=24))
+    with open(os.path.join(replay, first), "w", encoding="utf-8") as fh:
+        fh.write(body([group("2026-06-01T00:00:00Z")]))
+    api.register_source(spark)
+    landed = (
+        spark.read.format("cdn_analytics")
+        .option("zone", "zone1")
+        .option("since", since.isoformat())
+        .option("until", until.isoformat())
+        .option("replay_dir", replay)
+        .load()
+    )
+    rows = sorted(landed.collect(), key=lambda r: r.since)
+    assert [r.http_status for r in rows] == [200, 404]
+    assert RS.audit_responses(api.land(landed, run_id=1)).filter("outcome = 'ok'").count() == 1
