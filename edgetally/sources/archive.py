@@ -17,8 +17,15 @@ from pyspark.sql import types as T
 from edgetally.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA
 
 PARTITION = "dt"
+HOUR_PARTITION = "hour"
 
 ARCHIVE_WITH_DAY = T.StructType(ARCHIVE_SCHEMA.fields + [T.StructField(PARTITION, T.DateType())])
+ARCHIVE_WITH_HOUR = T.StructType(ARCHIVE_WITH_DAY.fields + [T.StructField(HOUR_PARTITION, T.IntegerType())])
+
+
+def folder_columns(df: DataFrame) -> list[str]:
+    """The partition columns of an archive read: ``dt``, plus ``hour`` for the hourly layout."""
+    return [c for c in (PARTITION, HOUR_PARTITION) if c in df.columns]
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -51,6 +58,14 @@ def with_day(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION, F.to_date("ts"))
 
 
+def with_folders(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Add the partition columns of a layout: ``dt`` and, for the hourly layout, ``hour``."""
+    out = with_day(df)
+    if HOUR_PARTITION in columns:
+        out = out.withColumn(HOUR_PARTITION, F.hour("ts"))
+    return out
+
+
 def _clustered(df: DataFrame) -> DataFrame:
     # Range-partition on (day, zone, hour): a busy day or zone is split over
     # many tasks and files instead of landing in one, and every file covers a
@@ -58,16 +73,19 @@ def _clustered(df: DataFrame) -> DataFrame:
     return df.repartitionByRange(PARTITION, "zone", "ts").sortWithinPartitions(PARTITION, "zone", "ts")
 
 
-def write_archive(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write archive rows partitioned by UTC day.
+def write_archive(df: DataFrame, path: str, mode: str = "overwrite", hourly: bool = False) -> None:
+    """Write archive rows partitioned by UTC day (and by hour within the day when ``hourly``).
 
     With ``partitionOverwriteMode=dynamic`` (set by ``session.configure``) an
-    overwrite replaces only the day folders present in ``df``.
+    overwrite replaces only the folders present in ``df``.  The hourly layout
+    suits large archives: a load then rewrites only the hours it replaces,
+    not whole days.
     """
+    columns = [PARTITION, HOUR_PARTITION] if hourly else [PARTITION]
     (
-        _clustered(with_day(archive_rows(df)))
+        _clustered(with_folders(archive_rows(df), columns))
         .write.mode(mode)
-        .partitionBy(PARTITION)
+        .partitionBy(*columns)
         .parquet(path)
     )
 

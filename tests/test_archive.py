@@ -22,9 +22,32 @@ def day_rows(day: int, hours=range(24), path="/old/", est=1):
     return [(t(day, h), path, "US", 200, 1, 1.0, est, 10) for h in hours]
 
 
+LAYOUT = {"hourly": False}
+# Cases also run on the hourly layout (day folders split into hour folders).
+HOURLY_CASES = {
+    "test_replace_part_of_day_and_rerun",
+    "test_window_crossing_midnight_and_edges",
+    "test_empty_answer_clears_window_and_whole_day",
+    "test_run_revoked_by_late_failed_chunk_restores_original_rows",
+}
+
+
+def pytest_generate_tests(metafunc):
+    if "layout" in metafunc.fixturenames:
+        layouts = ["daily", "hourly"] if metafunc.function.__name__ in HOURLY_CASES else ["daily"]
+        metafunc.parametrize("layout", layouts)
+
+
+@pytest.fixture(autouse=True)
+def _set_layout(request):
+    params = getattr(request.node, "callspec", None)
+    LAYOUT["hourly"] = bool(params and params.params.get("layout") == "hourly")
+    yield
+
+
 def new_archive(spark, scratch, rows):
     path = f"{scratch}/archive"
-    IG.create_archive(spark, path, archive(spark, rows))
+    IG.create_archive(spark, path, archive(spark, rows), hourly=LAYOUT["hourly"])
     return path
 
 
@@ -44,7 +67,7 @@ def run_pulls(run_id, since, until, pulled_at, groups, pull_id=None, **kw):
     return pull(pull_id or run_id * 10, run_id, since, until, pulled_at, groups, **kw)
 
 
-def test_replace_part_of_day_and_rerun(spark, scratch):
+def test_replace_part_of_day_and_rerun(spark, scratch, layout):
     path = new_archive(spark, scratch, day_rows(1) + day_rows(2))
     groups = [group(iso(t(1, h)), path="/new/", count=2, interval=1.0) for h in (4, 5, 6, 7)]
     pulls = pulls_frame(spark, [run_pulls(1, t(1, 4), t(1, 8), t(1, 8, 2), groups)])
@@ -56,7 +79,7 @@ def test_replace_part_of_day_and_rerun(spark, scratch):
     assert contents(spark, path) == first
 
 
-def test_window_crossing_midnight_and_edges(spark, scratch):
+def test_window_crossing_midnight_and_edges(spark, scratch, layout):
     path = new_archive(spark, scratch, day_rows(1) + day_rows(2))
     groups = [group(iso(t(1, 22)), path="/new/"), group(iso(t(2, 1)), path="/new/")]
     pulls = pulls_frame(spark, [run_pulls(1, t(1, 22), t(2, 2), t(2, 2, 1), groups)])
@@ -67,7 +90,7 @@ def test_window_crossing_midnight_and_edges(spark, scratch):
     assert hours_of(spark, path, "/new/") == [22, 25]
 
 
-def test_empty_answer_clears_window_and_whole_day(spark, scratch):
+def test_empty_answer_clears_window_and_whole_day(spark, scratch, layout):
     path = new_archive(spark, scratch, day_rows(1) + day_rows(2) + day_rows(3))
     pulls = pulls_frame(
         spark,
@@ -124,7 +147,7 @@ def test_late_older_pull_cannot_undo_newer(spark, scratch):
     assert hours_of(spark, path, "/older/") == []
 
 
-def test_run_revoked_by_late_failed_chunk_restores_original_rows(spark, scratch):
+def test_run_revoked_by_late_failed_chunk_restores_original_rows(spark, scratch, layout):
     path = new_archive(spark, scratch, day_rows(1))
     before = contents(spark, path)
     chunk1 = run_pulls(1, t(1, 0), t(1, 4), t(1, 9), [group(iso(t(1, 1)), path="/new/")], pull_id=11)
