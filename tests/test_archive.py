@@ -231,3 +231,12 @@ def test_period_filter_prunes_day_folders(spark, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "dt" in plan.split("PartitionFilters")[1][:200]
     assert df.count() == 23
+
+
+def test_first_load_creates_the_archive(spark, scratch):
+    path = f"{scratch}/new-archive"
+    groups = [group(iso(t(1, 2)), path="/first/"), group(iso(t(1, 3)), path="/first/")]
+    report = IG.apply_pulls(spark, path, pulls_frame(spark, [run_pulls(1, t(1, 0), t(1, 4), t(1, 5), groups)]))
+    r = report.first()
+    assert (r.rows, r.zone_rows, r.chunks, r.capped) == (2, 2, 1, False)
+    assert hours_of(spark, path, "/first/") == [2, 3]
