@@ -229,8 +229,7 @@ def export_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = session.scratch_dir(spark, "dashboard")
     written = D.export_dashboard(_archive(spark, tables_dir), out, AS_OF, SITE_ORIGIN)
     frames = []
-    for name, path in written.items():
-        df = spark.read.json(path)
+    for name, df in D.read_export(spark, written).items():
         period = F.col("period") if "period" in df.columns else F.lit(None).cast("string")
         gran = F.col("granularity") if "granularity" in df.columns else F.lit(None).cast("string")
         frames.append(

@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edgetally.functions import time as tm
 from edgetally.functions.filters import LEGITIMATE, in_categories, successful
@@ -145,15 +146,21 @@ def country_map(totals: DataFrame, zones: DataFrame, regions: DataFrame) -> Data
     return grid.join(keyed, ["zone", "region_key"], "left").select("zone", "region_key", "label", "requests")
 
 
+def read_export(spark, written: dict[str, tuple[str, object]]) -> dict[str, DataFrame]:
+    """Read exported datasets back with the schemas they were written with (no inference)."""
+    return {name: spark.read.schema(schema).json(path) for name, (path, schema) in written.items()}
+
+
 def export_dashboard(
     df: DataFrame, out: str, as_of: _dt.datetime, origin: str | None = None, rules: list[Rule] | None = None
-) -> dict[str, str]:
+) -> dict[str, tuple[str, object]]:
     """Write the dashboard datasets as JSON lines below ``out`` and return their folders.
 
     ``summary``, ``posts`` and ``countries`` are partitioned by period and
     ``traffic`` by period and granularity, for every pair the dashboard
     offers; ``health`` holds the archive extent.  Nulls are written as JSON
-    nulls so every record has every field.
+    nulls so every record has every field.  Returns, per dataset, its folder
+    and schema (data columns first, then the partition columns).
     """
     base = df.persist()
     try:
@@ -175,7 +182,9 @@ def export_dashboard(
             if parts:
                 writer = writer.partitionBy(*parts)
             writer.json(target)
-            written[name] = target
+            data_fields = [f for f in frame.schema.fields if f.name not in parts]
+            part_fields = [frame.schema[p] for p in parts]
+            written[name] = (target, T.StructType(data_fields + part_fields))
         return written
     finally:
         base.unpersist()

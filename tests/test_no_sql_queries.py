@@ -58,16 +58,16 @@ def test_approx_percentiles_rank_bound(spark, sf001):
 def test_export_round_trip(spark, sf001):
     df = _archive(spark, sf001)
     out = es.scratch_dir(spark, "export-test")
-    written = D.export_dashboard(df, out, AS_OF)
-    summary = spark.read.json(written["summary"]).select("period", "zone", "category", "requests", "pct")
+    written = D.read_export(spark, D.export_dashboard(df, out, AS_OF))
+    summary = written["summary"].select("period", "zone", "category", "requests", "pct")
     expected = D.dashboard_summary(df, AS_OF)
     assert summary.count() == expected.count()
     got = {(r.period, r.zone, r.category): (r.requests, r.pct) for r in summary.collect()}
     want = {(r.period, r.zone, r.category): (r.requests, r.pct) for r in expected.collect()}
     assert got == want
-    traffic = spark.read.json(written["traffic"])
+    traffic = written["traffic"]
     assert traffic.select("period", "granularity").distinct().count() == 13
-    health = spark.read.json(written["health"]).collect()
+    health = written["health"].collect()
     assert [h.rows for h in health] == [r.rows for r in REP.archive_health(df).collect()]
 
 
