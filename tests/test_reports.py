@@ -148,3 +148,17 @@ def test_dashboard_matches_single_reports(spark, sf001):
     assert single.exceptAll(wide.drop("period", "granularity")).count() == 0
     summary = D.dashboard_summary(df, AS_OF).filter("period = 'quarter'").drop("period")
     assert summary.exceptAll(REP.category_summary(df, "quarter", AS_OF)).count() == 0
+
+
+def test_share_of_total_rounds_and_guards_zero(spark):
+    df = spark.createDataFrame([("a", "x", 1), ("a", "y", 2), ("b", "x", 0)], "g string, k string, n long")
+    got = {(r.g, r.k): r.pct for r in REP.share_of_total(df, "n", ["g"]).collect()}
+    assert got == {("a", "x"): 33.3, ("a", "y"): 66.7, ("b", "x"): None}
+
+
+def test_combine_batches_keeps_every_row(spark):
+    from edgetally.operators.replace import combine_batches
+
+    a = archive(spark, seed_rows(hours_ago(1))[:2])
+    b = archive(spark, seed_rows(hours_ago(1))[:2]).select(*reversed(a.columns))
+    assert combine_batches(a, b).count() == 4
