@@ -5,7 +5,8 @@ a shingle in their prefixes.  A shingle of a rare class is a key by itself.  Whe
 into frequent classes, it is extended and pairs of frequent shingles are keys: frequent shingles fall
 into as many groups as the prefix is longer, so one group holds two shared ones.  Copies of a set are
 one node.  Nodes under a key are compared with the first of them; nodes that this leaves in different
-components are compared with each other.  Every link is verified on complete sets.
+components are compared with each other.  Parity sketches, which bound how much two sets differ, leave
+few pairs; these are verified on complete sets.
 """
 
 from __future__ import annotations
@@ -19,16 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgetally.llm import hash_counts
 from edgetally.llm.components import components
 from edgetally.llm.shingles import mix, shingle_sets
 from edgetally.llm.texts import blocks, id_and_text, real_id, utf8
 from edgetally.session import scratch_dir
 
-CLASS_BITS = 18
+CLASS_BITS = hash_counts.BITS
 FILTER_BITS = 26
 #: Sizes of one band differ by less than this, and linked sets lie in the same or the next band.
 _BAND = math.log(1.34)
-_SLICE = 1 << 12
 
 
 def node_of(hashes: np.ndarray) -> int:
@@ -67,6 +68,20 @@ def keys(hashes: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """For each of about as many places as the set has shingles, whether an odd number fall there."""
+    places = 1 << max(6, len(hashes).bit_length())
+    return np.packbits(np.bincount((hashes & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1).tobytes()
+
+
+def may_link(a: bytes, b: bytes, n_a: int, n_b: int, percent: int) -> bool:
+    """False only if the sketches differ in more places than two linked sets have other shingles."""
+    a, b = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    size = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(x.reshape(-1, size), 0) for x in (a, b))
+    return int(np.bitwise_count(a ^ b).sum()) <= n_a + n_b - 2 * -(-percent * (n_a + n_b) // (100 + percent))
+
+
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents with set size and node; then how many sets have a shingle of each class."""
     classes, seen = np.zeros(1 << CLASS_BITS, np.int32), set()
@@ -76,45 +91,51 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if node is not None and node not in seen:
                 seen.add(node)
                 np.add.at(classes, hashes >> np.uint64(64 - CLASS_BITS), 1)
-        yield _member_rows(block.column("doc_id"), [len(s) for s in sets], nodes, [None] * len(sets))
-    slices = classes.reshape(-1, _SLICE)
-    yield _member_rows([None] * len(slices), list(range(len(slices))), [None] * len(slices), [s.tobytes() for s in slices])
+        yield _member_rows(block.column("doc_id"), [len(s) for s in sets], nodes, [sketch(s) for s in sets], [None] * len(sets))
+    counted = hash_counts.slices(classes)
+    empty = [None] * len(counted)
+    yield _member_rows(empty, counted.column("slice"), empty, empty, counted.column("counts"))
 
 
-def _member_rows(doc_ids, sizes, nodes, classes) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(doc_ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(classes, pa.binary())], ["doc_id", "n_shingles", "node", "classes"])
+def _member_rows(doc_ids, sizes, nodes, sketches, classes) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(doc_ids, pa.int64()), pa.array(sizes).cast(pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary()), pa.array(classes, pa.binary())], ["doc_id", "n_shingles", "node", "sketch", "classes"])
 
 
-def _summed(key, frame):
-    total = sum(np.frombuffer(c, np.int32).astype(np.int64) for c in frame["classes"])
-    return frame.head(1)[["n_shingles"]].assign(classes=total.tobytes())
+def _frequent_classes(counts: np.ndarray) -> np.ndarray:
+    """Classes that hold more sets than even spreading explains."""
+    usual = float(np.median(counts))
+    return counts > usual + 8 * math.sqrt(usual) + 16
 
 
-def _frequent_classes(counts: DataFrame) -> np.ndarray:
-    """Classes that hold more sets than even spreading explains."""
-    rows = counts.groupBy("n_shingles").applyInPandas(_summed, "n_shingles long, classes binary").collect()
-    totals = np.zeros((1 << CLASS_BITS) // _SLICE * _SLICE, np.int64).reshape(-1, _SLICE)
-    for row in rows:
-        totals[row.n_shingles] = np.frombuffer(row.classes, np.int64)
-    mean = float(np.median(totals))
-    return totals.reshape(-1) > mean + 8 * math.sqrt(mean) + 16
+def _joined(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) with the columns of both nodes, as ``a_...`` and ``b_...``."""
+    for end in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in nodes.columns if c != "node")), end)
+    return pairs
+
+
+def _plausible(pairs: DataFrame, sized: DataFrame, percent: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("a_sketch", "b_sketch", "a_size", "b_size")))
+            yield batch.select(["a", "b"]).filter(pa.array([may_link(*row, percent) for row in rows], pa.bool_()))
 
+    return _joined(pairs, sized.select("node", "size", "sketch")).mapInArrow(run, "a long, b long")
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose complete sets are similar enough."""
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose complete sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for a, b in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            for a, b in zip(batch.column("a_hashes"), batch.column("b_hashes")):
+                a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 linked.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    one = sets.dropDuplicates(["node"])
-    joined = pairs.join(one.select(F.col("node").alias("b"), F.col("hashes").alias("set_b")), "b").join(one.select(F.col("node").alias("a"), F.col("hashes").alias("set_a")), "a")
-    return joined.select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
+    return _joined(pairs, sets.dropDuplicates(["node"])).mapInArrow(run, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -132,9 +153,10 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    passed = stored(texts.mapInArrow(_members, "doc_id long, n_shingles long, node long, classes binary"), "members")
-    members = passed.where("classes is null").select("doc_id", "n_shingles", "node")
-    frequent = spark.sparkContext.broadcast(_frequent_classes(passed.where("classes is not null").select("n_shingles", "classes")))
+    passed = stored(texts.mapInArrow(_members, "doc_id long, n_shingles long, node long, sketch binary, classes binary"), "members")
+    members = passed.where("classes is null").drop("classes")
+    counted = passed.where("classes is not null").select(F.col("n_shingles").cast("int").alias("slice"), F.col("classes").alias("counts"))
+    frequent = spark.sparkContext.broadcast(_frequent_classes(hash_counts.total(counted)))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -158,30 +180,33 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
             full[row["at"] - 1] = np.frombuffer(row.bits, np.uint8)
         return spark.sparkContext.broadcast(full.reshape(-1))
 
-    needed = wanted(shared.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())
-
-    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for _, sets in _sets(batches):
-            found = {}
-            for s in sets:
-                node = node_of(s)
-                bit = node % (1 << FILTER_BITS)
-                if len(s) and node not in seen and needed.value[bit >> 3] >> (bit & 7) & 1:
-                    found[node] = s.tobytes()
-            seen |= found.keys()
-            yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())], ["node", "hashes"])
-
-    sets = stored(texts.mapInArrow(complete, "node long, hashes binary"), "sets")
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = _plausible(pairs, sized, percent).checkpoint()
+        needed = wanted(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+
+        def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen: set[int] = set()
+            for _, sets in _sets(batches):
+                found = {}
+                for s in sets:
+                    node = node_of(s)
+                    bit = node % (1 << FILTER_BITS)
+                    if len(s) and node not in seen and needed.value[bit >> 3] >> (bit & 7) & 1:
+                        found[node] = s.tobytes()
+                seen |= found.keys()
+                yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())], ["node", "hashes"])
+
+        return _linked(pairs, texts.mapInArrow(complete, "node long, hashes binary"), percent).checkpoint()
+
+    sized = members.where("node is not null").groupBy("node").agg(F.max("n_shingles").alias("size"), F.min("doc_id").alias("first_id"), F.max("sketch").alias("sketch"))
     # Each node against the first node under most of its keys.
     likely = shared.groupBy("node", "pivot").count().groupBy("node").agg(F.max_by("pivot", "count").alias("pivot"))
     tried = likely.select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-    links = _verify(tried, sets, percent).checkpoint()
+    links = verified(tried)
     roots = components(links).checkpoint()
     # Under a key whose nodes are in several components, all pairs between these.
     rooted = lambda frame, column: frame.join(roots.select(F.col("node").alias(column), F.col("root").alias(f"{column}_root")), column, "left").withColumn(f"{column}_root", F.coalesce(f"{column}_root", column))
     open_keys = rooted(rooted(shared, "node"), "pivot").where("node_root <> pivot_root").select("key").distinct()
-    sized = members.where("node is not null").groupBy("node").agg(F.max("n_shingles").alias("size"), F.min("doc_id").alias("first_id"))
     under = shared.join(open_keys, "key", "left_semi").select("key", F.explode(F.array("node", "pivot")).alias("node")).distinct()
     under = rooted(under, "node").join(sized.select("node", "size"), "node").checkpoint()
     left, right = (under.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "node_root", "size"))) for side in "lr")
@@ -189,7 +214,7 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     crossing = left.join(right, "key").where(fits & (F.col("l_node_root") != F.col("r_node_root")) & (F.col("l_node") < F.col("r_node"))).select(F.col("l_node").alias("a"), F.col("r_node").alias("b")).distinct()
     both = F.struct(F.least("a", "b"), F.greatest("a", "b"))
     crossing = crossing.withColumn("pair", both).join(tried.select(both.alias("pair")), "pair", "left_anti").select("a", "b")
-    roots = components(links.union(_verify(crossing, sets, percent)))
+    roots = components(links.union(verified(crossing)))
     named = sized.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = named.join(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("node", "component_id")
     return members.join(named, "node", "left").select(real_id(), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).select("doc_id", "n_shingles", real_id("component_id"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetally.llm import exact_dedup, jaccard, language_id, secrets, token_files
+from edgetally.llm import decontaminate, exact_dedup, jaccard, language_id, repeats, secrets, token_files
 from edgetally.llm.texts import read_documents
 from edgetally.session import scratch_dir
 
@@ -50,3 +50,15 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its component of documents that share most 5-word shingles."""
     return jaccard.similar_groups(read_documents(spark, tables_dir))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain an item of the benchmark, word for word or nearly so."""
+    return decontaminate.find_leaks(read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document keeps once passages that earlier documents have are removed."""
+    found = repeats.repeated_passages(read_documents(spark, tables_dir))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.lower(F.hex("kept_digest")).alias("kept_sha256"))

@@ -15,6 +15,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _WHITE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+#: ASCII characters other than letters and digits.
+_NOT_ALNUM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -33,20 +35,28 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return of(_BASE), of(pow(_BASE, -1, 1 << 64))
 
 
-def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of every word, and for each text the number of its first word; then where words begin."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64), np.zeros(0, np.int64)
+def span_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each ``first`` to before its ``end``."""
     powers, inverse = _powers(1 << int(len(data)).bit_length())
-    solid = ~_WHITE[data]
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * powers[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[first]) * inverse[first])
+
+
+def words(data: np.ndarray, starts: np.ndarray, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and for each text the number of its first word.
+
+    Without ``punctuation``, it separates words as white space does.
+    """
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
+    solid = ~(_WHITE if punctuation else _NOT_ALNUM)[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[starts] = True
     before = np.concatenate([[False], solid[:-1]]) & ~edge[:-1]
     after = np.concatenate([solid[1:], [False]]) & ~edge[1:]
     first, last = np.flatnonzero(solid & ~before), np.flatnonzero(solid & ~after)
-    sums = np.cumsum((_LOWER[data] + np.uint64(1)) * powers[: len(data)])
-    hashes = (sums[last] - sums[first] + (_LOWER[data[first]] + np.uint64(1)) * powers[first]) * inverse[first]
-    return mix(hashes), np.searchsorted(first, starts), first
+    return span_hashes(_LOWER[data], first, last + 1), np.searchsorted(first, starts)
 
 
 def shingle_sets(data: np.ndarray, starts: np.ndarray, size: int = SHINGLE) -> list[np.ndarray]:
@@ -54,7 +64,7 @@ def shingle_sets(data: np.ndarray, starts: np.ndarray, size: int = SHINGLE) -> l
 
     A text with fewer words than a shingle has one shingle of all its words, one without words none.
     """
-    hashes, first, _ = words(data, starts)
+    hashes, first = words(data, starts)
     counts = np.diff(first)
     padded = np.concatenate([hashes, np.zeros(size, np.uint64)])
     length = np.repeat(np.minimum(counts, size), counts)
