@@ -162,3 +162,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.3, m
             yield pa.record_batch([docs, pa.array([i for _, i in found], pa.int64()), pa.array([c for _, c in found.values()], pa.float64()), pa.array([s for s, _ in found.values()], pa.float64())], ["doc_id", "item_id", "cosine", "share"])
 
     return _lower(docs).mapInArrow(search, "doc_id long, item_id long, cosine double, share double").select(real_id(), "item_id", "cosine", "share")
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Documents without a leak, with all their columns; those without an id stay."""
+    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

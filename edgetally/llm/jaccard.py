@@ -218,3 +218,12 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     named = sized.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = named.join(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("node", "component_id")
     return members.join(named, "node", "left").select(real_id(), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).select("doc_id", "n_shingles", real_id("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """The document with the smallest id of every component, with all its columns.
+
+    Documents without an id stay, and so do all rows of an id if one of them does.
+    """
+    groups = similar_groups(docs, percent).where("doc_id is not null").groupBy("doc_id").agg(F.max("component_id").alias("component_id"))
+    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetally.llm import decontaminate, exact_dedup, jaccard, language_id, repeats, secrets, token_files
+from edgetally.llm import decontaminate, exact_dedup, jaccard, language_id, licenses, piece_lattice, repeats, secrets, token_files
 from edgetally.llm.texts import read_documents
 from edgetally.session import scratch_dir
 
@@ -62,3 +62,13 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = repeats.repeated_passages(read_documents(spark, tables_dir))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.lower(F.hex("kept_digest")).alias("kept_sha256"))
+
+
+def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and whether they decode to its text."""
+    return piece_lattice.encode(read_documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that documents state in a line, a paragraph or as their whole text."""
+    return licenses.find_licenses(read_documents(spark, tables_dir))

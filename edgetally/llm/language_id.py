@@ -139,6 +139,20 @@ def fit(docs: DataFrame, texts_per_language: int = 400) -> ByteNet | None:
     return train([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
 
+def _languages(net: ByteNet | None, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    known = np.array([bool(_LETTER.search(t)) for t in texts.to_pylist()], bool)
+    languages, scores = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
+    if net is not None and known.any():
+        windows, owner, weights = cut(*utf8(texts))
+        each = np.concatenate([net.softmax(net.largest(part)) for part in np.array_split(windows, len(windows) // 32 + 1)])
+        means = np.zeros((len(known), len(net.languages)))
+        np.add.at(means, owner, each * weights[:, None])
+        means /= np.maximum(means.sum(1, keepdims=True), 1e-9)
+        languages[known] = np.array(net.languages, object)[means.argmax(1)][known]
+        scores[known] = np.minimum(means.max(1), 1)[known]
+    return languages, scores
+
+
 def predict(docs: DataFrame, net: ByteNet | None) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (its probability) from whole texts alone.
 
@@ -148,18 +162,20 @@ def predict(docs: DataFrame, net: ByteNet | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net = shared.value
         for block in blocks(batches, 1 << 20):
-            known = np.array([bool(_LETTER.search(t)) for t in block.column("text").to_pylist()])
-            languages, scores = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
-            if net is not None and known.any():
-                windows, owner, weights = cut(*utf8(block.column("text")))
-                each = np.concatenate([net.softmax(net.largest(part)) for part in np.array_split(windows, len(windows) // 32 + 1)])
-                means = np.zeros((len(known), len(net.languages)))
-                np.add.at(means, owner, each * weights[:, None])
-                means /= np.maximum(means.sum(1, keepdims=True), 1e-9)
-                languages[known] = np.array(net.languages, object)[means.argmax(1)][known]
-                scores[known] = np.minimum(means.max(1), 1)[known]
+            languages, scores = _languages(shared.value, block.column("text"))
             yield pa.record_batch([block.column("doc_id"), pa.array(languages, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     return id_and_text(docs).mapInArrow(run, "doc_id long, lang_pred string, score double").select(real_id(), "lang_pred", "score")
+
+
+def keep_identified(docs: DataFrame, net: ByteNet | None, min_score: float = 0.3) -> DataFrame:
+    """Documents whose language is recognised, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(net)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, 1 << 20):
+            languages, scores = _languages(shared.value, block.column("text").fill_null(""))
+            yield block.filter(pa.array((languages != UNKNOWN) & (scores >= min_score)))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -50,7 +50,7 @@ def blocks(batches: Iterator[pa.RecordBatch], max_bytes: int = BLOCK_BYTES) -> I
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string array in one view, and where each text starts in them."""
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     starts = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
