@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from edgetally.llm import hash_counts
 from edgetally.llm.components import components
 from edgetally.llm.shingles import mix, shingle_sets
-from edgetally.llm.texts import blocks, id_and_text, real_id, utf8
+from edgetally.llm.texts import blocks, id_and_text, ids, real_id, utf8
 from edgetally.session import scratch_dir
 
 CLASS_BITS = hash_counts.BITS
@@ -168,13 +168,14 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
                 yield pa.record_batch([pa.array(np.concatenate(list(found.values())).view(np.int64)), pa.array(nodes)], ["key", "node"])
 
     under_key = Window.partitionBy("key").orderBy("node")
-    indexed = texts.mapInArrow(index, "key long, node long").select("key", "node", F.first("node").over(under_key).alias("pivot"))
-    shared = stored(indexed.where("node <> pivot").distinct(), "shared")
+    last = F.lag("node").over(under_key)
+    indexed = texts.mapInArrow(index, "key long, node long").select("key", "node", F.first("node").over(under_key).alias("pivot"), last.alias("last"))
+    shared = stored(indexed.where("node <> last").drop("last"), "shared")
 
     def wanted(nodes: DataFrame):
-        """A bitmap that holds these nodes; of fixed size, so that it may hold others too."""
-        bit = F.pmod("node", F.lit(1 << FILTER_BITS)) + 1
-        maps = nodes.groupBy(F.bitmap_bucket_number(bit).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+        """A bitmap of one document for each node; of fixed size, so that it may hold others too."""
+        bit = F.pmod("first_id", F.lit(1 << FILTER_BITS)) + 1
+        maps = sized.join(nodes, "node", "left_semi").groupBy(F.bitmap_bucket_number(bit).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
         full = np.zeros(((1 << FILTER_BITS) // 32768, 4096), np.uint8)
         for row in maps.collect():
             full[row["at"] - 1] = np.frombuffer(row.bits, np.uint8)
@@ -186,13 +187,10 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
         def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen: set[int] = set()
-            for _, sets in _sets(batches):
-                found = {}
-                for s in sets:
-                    node = node_of(s)
-                    bit = node % (1 << FILTER_BITS)
-                    if len(s) and node not in seen and needed.value[bit >> 3] >> (bit & 7) & 1:
-                        found[node] = s.tobytes()
+            for block, sets in _sets(batches):
+                bits = ids(block) % (1 << FILTER_BITS)
+                chosen = np.flatnonzero(needed.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1)
+                found = {node: sets[i].tobytes() for i in chosen.tolist() if len(sets[i]) and (node := node_of(sets[i])) not in seen}
                 seen |= found.keys()
                 yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())], ["node", "hashes"])
 
@@ -200,13 +198,14 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     sized = members.where("node is not null").groupBy("node").agg(F.max("n_shingles").alias("size"), F.min("doc_id").alias("first_id"), F.max("sketch").alias("sketch"))
     # Each node against the first node under most of its keys.
-    likely = shared.groupBy("node", "pivot").count().groupBy("node").agg(F.max_by("pivot", "count").alias("pivot"))
-    tried = likely.select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+    couples = shared.groupBy("node", "pivot").count().checkpoint()
+    tried = couples.groupBy("node").agg(F.max_by("pivot", "count").alias("a")).select("a", F.col("node").alias("b"))
     links = verified(tried)
     roots = components(links).checkpoint()
     # Under a key whose nodes are in several components, all pairs between these.
     rooted = lambda frame, column: frame.join(roots.select(F.col("node").alias(column), F.col("root").alias(f"{column}_root")), column, "left").withColumn(f"{column}_root", F.coalesce(f"{column}_root", column))
-    open_keys = rooted(rooted(shared, "node"), "pivot").where("node_root <> pivot_root").select("key").distinct()
+    parted = rooted(rooted(couples, "node"), "pivot").where("node_root <> pivot_root").select("node", "pivot")
+    open_keys = shared.join(parted, ["node", "pivot"], "left_semi").select("key").distinct()
     under = shared.join(open_keys, "key", "left_semi").select("key", F.explode(F.array("node", "pivot")).alias("node")).distinct()
     under = rooted(under, "node").join(sized.select("node", "size"), "node").checkpoint()
     left, right = (under.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "node_root", "size"))) for side in "lr")

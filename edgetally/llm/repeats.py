@@ -3,7 +3,7 @@
 A byte goes if a 50-byte string over it also starts in a document with a smaller id.  So suffixes
 need ordering by their first 50 bytes only, and arrays order them by a fingerprint of these.
 
-Texts are cut where the smallest hash among the 12-byte strings of a 50-byte window changes.  Equal
+Texts are cut where the smallest hash among the 8-byte strings of a 50-byte window changes.  Equal
 windows have equal smallest hashes, so pieces can be dealt out by them and matches never get lost.
 Of equal pieces in one block of documents, only those of the first document are sent; a passage that
 stands in a third of all documents is sent once for each block.  In each part, batches of pieces get
@@ -26,8 +26,10 @@ from edgetally.llm.shingles import mix, span_hashes
 from edgetally.llm.texts import blocks, id_and_text, real_id, utf8
 
 LENGTH = 50
-ANCHOR = 12
+ANCHOR = 8
 BATCH = 1 << 20
+#: Texts of one id are told apart by so many values of their hash.
+TAGS = 1 << 16
 
 
 class Levels:
@@ -93,16 +95,39 @@ def pieces(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return first, np.diff(np.append(counted[first] - 1, counted[-1])), least[first]
 
 
+#: Of a piece: document and tag of its text (as steps from the piece before), offset, windows.
+_NUMBERS = (np.int64, np.int32, np.int32, np.uint32)
+
+
+def _pack_numbers(columns: list[np.ndarray]) -> bytes:
+    steps = [np.diff(c, prepend=0) if i < 2 else c for i, c in enumerate(columns)]
+    return b"".join(c.astype(kind).tobytes() for c, kind in zip(steps, _NUMBERS))
+
+
+def _unpack_numbers(packed: memoryview, size: int) -> tuple[np.ndarray, memoryview]:
+    columns = []
+    for kind in _NUMBERS:
+        width = size * np.dtype(kind).itemsize
+        columns.append(np.frombuffer(packed[:width], kind).astype(np.int64))
+        packed = packed[width:]
+    return np.stack([np.cumsum(columns[0]), np.cumsum(columns[1]), *columns[2:]]), packed
+
+
 def _deal(parts: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, 2 << 20):
+        for block in blocks(batches, 8 << 20):
             data, starts = utf8(block.column("text"))
-            first, windows, least = pieces(data, starts)
+            at, cut = 0, []
+            for part in blocks(iter([block]), 2 << 20):
+                first, windows, least = pieces(*utf8(part.column("text")))
+                cut.append((first + starts[at], windows, least))
+                at += part.num_rows
+            first, windows, least = map(np.concatenate, zip(*cut))
             if not len(first):
                 continue
             text = np.searchsorted(starts, first, "right") - 1
-            docs, rows = (block.column(c).to_numpy()[text] for c in ("doc_id", "row"))
-            offset = first - starts[text]
+            docs, tags = (block.column(c).to_numpy()[text] for c in ("doc_id", "tag"))
+            numbers = [docs, tags, first - starts[text], windows]
             content = span_hashes(data, first, first + windows + LENGTH - 1)
             order = np.lexsort((docs, content))
             new = np.append(True, content[order][1:] != content[order][:-1])
@@ -112,16 +137,11 @@ def _deal(parts: int):
             part = (mix(least + np.uint64(1)) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            found = []
             for number in np.flatnonzero(np.diff(cuts)).tolist():
                 own = order[cuts[number] : cuts[number + 1]]
                 sent, gone = own[~repeated[own]], own[repeated[own]]
-                sizes = windows[sent] + LENGTH - 1
-                arrays = [docs[sent], rows[sent], offset[sent], windows[sent], rows[gone], offset[gone], windows[gone]]
-                head = np.array([len(sent), len(gone)], np.int64).tobytes() + b"".join(a.astype(np.int64).tobytes() for a in arrays)
-                found.append((number, zstandard.compress(head + data[_ranges(first[sent], sizes)].tobytes(), 1)))
-            numbers, packed = zip(*found)
-            yield pa.record_batch([pa.array(numbers, pa.int32()), pa.array(packed, pa.binary())], ["part", "packed"])
+                raw = [np.array([len(sent), len(gone)], np.int64).tobytes(), *(_pack_numbers([c[chosen] for c in numbers]) for chosen in (sent, gone)), data[_ranges(first[sent], windows[sent] + LENGTH - 1)].tobytes()]
+                yield pa.record_batch([pa.array([number], pa.int32()), pa.array([zstandard.compress(b"".join(raw), 6)], pa.binary())], ["part", "packed"])
 
     return deal
 
@@ -131,13 +151,13 @@ class _Batch:
 
     def __init__(self, packed: list[bytes]):
         sent, gone, texts = [], [], []
-        for raw in map(zstandard.decompress, packed):
-            n, m = np.frombuffer(raw, np.int64, 2)
-            numbers = np.frombuffer(raw, np.int64, 4 * n + 3 * m, 16)
-            sent.append(numbers[: 4 * n].reshape(4, n))
-            gone.append(numbers[4 * n :].reshape(3, m))
-            texts.append(np.frombuffer(raw, np.uint8, offset=16 + 8 * len(numbers)))
-        docs, self.rows, offset, windows = np.concatenate(sent, 1)
+        for raw in map(memoryview, map(zstandard.decompress, packed)):
+            sizes, raw = np.frombuffer(raw[:16], np.int64), raw[16:]
+            for size, found in zip(sizes.tolist(), (sent, gone)):
+                numbers, raw = _unpack_numbers(raw, size)
+                found.append(numbers)
+            texts.append(np.frombuffer(raw, np.uint8))
+        self.docs, self.tags, offset, windows = np.concatenate(sent, 1)
         self.gone = np.concatenate(gone, 1)
         sizes = windows + LENGTH - 1
         at = _ranges(np.cumsum(sizes) - sizes, windows)
@@ -145,22 +165,19 @@ class _Batch:
         self.order = np.argsort(strings).astype(np.int32)
         self.strings = strings[self.order]
         self.piece = np.repeat(np.arange(len(windows), dtype=np.int32), windows)
-        self.docs, self.offset = docs, _ranges(offset, windows).astype(np.int32)
+        self.offset = _ranges(offset, windows).astype(np.int32)
 
-    def removed(self, levels: Levels) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, start and end of what earlier documents have."""
+    def removed(self, levels: Levels) -> list[np.ndarray]:
+        """Document, tag, start and end of what earlier documents have."""
         found = np.zeros(len(self.order), bool)
         found[self.order] = levels.first_docs(self.strings) < self.docs[self.piece[self.order]]
         at = np.flatnonzero(found)
         piece, offset = self.piece[at], self.offset[at]
         new = np.append(True, (piece[1:] != piece[:-1]) | (offset[1:] != offset[:-1] + 1))[: len(at)]
         last = np.append(new[1:], True)[: len(at)]
-        rows, starts, windows = self.gone
-        return (
-            np.concatenate([self.rows[piece[new]], rows]),
-            np.concatenate([offset[new], starts]),
-            np.concatenate([offset[last] + LENGTH, starts + windows + LENGTH - 1]),
-        )
+        docs, tags, starts, windows = self.gone
+        found = [self.docs[piece[new]], self.tags[piece[new]], offset[new], offset[last] + LENGTH]
+        return [np.concatenate(pair) for pair in zip(found, [docs, tags, starts, starts + windows + LENGTH - 1])]
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,8 +199,8 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if packed:
         index()
     for batch in held:
-        found, starts, ends = batch.removed(levels)
-        yield pa.record_batch([pa.array(found, pa.int64()), pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))], ["row", "start", "end"])
+        docs, tags, starts, ends = batch.removed(levels)
+        yield pa.record_batch([pa.array(docs, pa.int64()), *(pa.array(c.astype(np.int32)) for c in (tags, starts, ends))], ["doc_id", "tag", "start", "end"])
 
 
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,9 +234,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Null texts are empty.  Texts under 50 bytes lose nothing.  Rows with one id do not count as
     repeats of each other; rows without an id come after all others.  An empty table gives no rows.
     """
-    texts = id_and_text(docs).select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    texts = id_and_text(docs).withColumn("tag", F.pmod(F.xxhash64("text"), F.lit(TAGS)).cast("int"))
     parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = texts.mapInArrow(_deal(parts), "part int, packed binary").repartitionById(parts, F.col("part"))
-    spans = dealt.select("packed").mapInArrow(_match, "row long, start int, end int")
-    spans = spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(_keep, "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept_digest binary").select(real_id(), "n_bytes", "removed", "kept_digest")
+    spans = dealt.select("packed").mapInArrow(_match, "doc_id long, tag int, start int, end int")
+    spans = spans.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    kept = texts.join(spans, ["doc_id", "tag"], "left").select("doc_id", "text", "spans")
+    return kept.mapInArrow(_keep, "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept_digest binary").select(real_id(), "n_bytes", "removed", "kept_digest")
