@@ -115,7 +115,7 @@ def _unpack_numbers(packed: memoryview, size: int) -> tuple[np.ndarray, memoryvi
 
 def _deal(parts: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, 8 << 20):
+        for block in blocks(batches, 4 << 20):
             data, starts = utf8(block.column("text"))
             at, cut = 0, []
             for part in blocks(iter([block]), 2 << 20):

@@ -80,7 +80,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
             counts += np.bincount(np.frombuffer(row.ids, "<u2"), minlength=1 << 16)
         yield counts, {part: int(counts.sum())}
 
-    counts, sizes = rows.mapPartitionsWithIndex(count).treeReduce(lambda a, b: (a[0] + b[0], a[1] | b[1]))
+    merge = lambda a, b: (a[0] + b[0], a[1] | b[1])
+    counts, sizes = rows.mapPartitionsWithIndex(count).treeAggregate((np.zeros(1 << 16, np.int64), {}), merge, merge)
     lengths = code_lengths(counts)
     offsets = dict(zip(sorted(sizes), np.cumsum([0, *(sizes[p] for p in sorted(sizes))]).tolist()))
     table = spark.sparkContext.broadcast((lengths, codes(lengths)))
