@@ -38,12 +38,18 @@ def parse_pulls(pulls: DataFrame) -> DataFrame:
     The group list (``items``) is kept only for ``ok`` pulls.
     """
     env = F.from_json(F.col("body"), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    parsed = distinct_pulls(pulls).select(*PULL_META, env.alias("env"))
+    # In brackets, text after the object or a second object makes the whole unreadable.
+    outer = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<struct<errors:string>>")
+    parsed = distinct_pulls(pulls).select(*PULL_META, env.alias("env"), outer.alias("outer"))
     zones = F.col("env.data.viewer.zones")
     first_zone = F.get(zones, 0)
     adaptive = first_zone.getField(ADAPTIVE)
     fallback = first_zone.getField(FALLBACK)
-    errors = F.col("env.errors")
+    error_text = F.get(F.col("outer"), 0).getField("errors")
+    errors = F.from_json(error_text, "array<string>")
+    one_object = (F.size("outer") == 1) & F.get(F.col("outer"), 0).isNotNull()
+    # Errors of another shape than expected do not make the rest of the answer unreadable.
+    unreadable = F.col(f"env.{CORRUPT}").isNotNull() & (F.coalesce(F.size(errors), F.lit(0)) <= 0) & ~F.coalesce(error_text.startswith("{"), F.lit(False))
     n_adaptive = F.coalesce(F.size(adaptive), F.lit(0))
     n_fallback = F.coalesce(F.size(fallback), F.lit(0))
     n_groups = F.when(F.col("dataset") == ADAPTIVE, n_adaptive).when(F.col("dataset") == FALLBACK, n_fallback).otherwise(
@@ -51,13 +57,13 @@ def parse_pulls(pulls: DataFrame) -> DataFrame:
     )
     outcome = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_error"))
-        .when(F.col("env").isNull() | F.col(f"env.{CORRUPT}").isNotNull(), F.lit("malformed"))
+        .when(F.col("env").isNull() | ~F.coalesce(one_object, F.lit(False)) | unreadable, F.lit("malformed"))
         .when(F.coalesce(F.size(errors), F.lit(0)) > 0, F.lit("graphql_error"))
         .when(F.coalesce(F.size(zones), F.lit(0)) == 0, F.lit("no_zone"))
         .when(n_groups == 0, F.lit("no_rows"))
         .otherwise(F.lit("ok"))
     )
-    messages = F.array_join(F.transform(errors, lambda e: e.getField("message")), "; ")
+    messages = F.array_join(F.transform(errors, lambda e: F.coalesce(F.get_json_object(e, "$.message"), e)), "; ")
     return parsed.select(
         *PULL_META,
         outcome.alias("outcome"),

@@ -155,9 +155,14 @@ def read_api(
     return fetch_responses(chunk_requests(spark, zone, since, until, dataset), transport, max_concurrency)
 
 
-def land(responses: DataFrame, run_id: int, first_pull_id: int = 0) -> DataFrame:
-    """Give landed answers the pull and run ids of the landing table (one pull id per answer)."""
-    numbered = responses.withColumn("pull_id", F.monotonically_increasing_id() + F.lit(first_pull_id))
+def land(responses: DataFrame, run_id: int) -> DataFrame:
+    """Give answers the pull and run ids of the landing table.
+
+    A pull id is made of the run and what was asked for: other runs never repeat it, and landing
+    the same answer again does.
+    """
+    asked = F.xxhash64(F.lit(run_id).cast("long"), "zone", "dataset", "since", "until")
+    numbered = responses.withColumn("pull_id", asked.bitwiseAND(F.lit(2**63 - 1)))
     return numbered.select(
         "pull_id", F.lit(run_id).cast("long").alias("run_id"), "zone", "dataset", "since", "until", "pulled_at",
         "http_status", "body",
