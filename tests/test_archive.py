@@ -240,3 +240,13 @@ def test_first_load_creates_the_archive(spark, scratch):
     r = report.first()
     assert (r.rows, r.zone_rows, r.chunks, r.capped) == (2, 2, 1, False)
     assert hours_of(spark, path, "/first/") == [2, 3]
+
+
+def test_repeated_rollup_keeps_what_other_loads_wrote(spark, scratch):
+    path = new_archive(spark, scratch, day_rows(1))
+    first = archive(spark, [(t(1, 10), "/first/", "US", 200, 2, 1.0, 2, 5)])
+    other = archive(spark, [(t(1, 15), "/other/", "US", 200, 2, 1.0, 2, 5)])
+    for batch in (first, other, first):
+        IG.load_rollup(spark, path, batch)
+    assert hours_of(spark, path, "/first/") == [10]
+    assert hours_of(spark, path, "/other/") == [15]
