@@ -17,6 +17,7 @@ nothing.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -58,11 +59,11 @@ def ingest_stream(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Micro-batches are planned in the stream's own session, where adaptive
         # execution is off.  Landing the batch once and loading it from the outer
-        # session keeps the load's joins adaptive, and gives a replayed batch the
-        # same input.
-        folder = f"{landed}/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(folder)
+        # session keeps the load's joins adaptive.
+        folder = f"{landed}/batch={batch_id}-{uuid.uuid4().hex}"
+        batch.write.parquet(folder)
         apply_pulls(spark, archive_path, spark.read.schema(PULLS_SCHEMA).parquet(folder))
+        session.remove_own(spark, folder)
 
     writer = (
         pull_stream(spark, landing, max_files_per_trigger)

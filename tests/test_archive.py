@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,7 +107,7 @@ def test_empty_answer_clears_window_and_whole_day(spark, scratch, layout):
 
 def test_missing_key_removed_but_upsert_keeps_it(spark, scratch):
     rows = [(t(1, 3), "/a/", "US", 200, 1, 1.0, 1, 1), (t(1, 3), "/b/", "US", 200, 1, 1.0, 1, 1)]
-    groups = [group(iso(t(1, 3)), path="/a/", count=3, interval=1.0)]
+    groups = [group(iso(t(1, 3)), path="/a/", country="US", count=3, interval=1.0)]
     batch = RN.PullBatch(pulls_frame(spark, [run_pulls(1, t(1, 3), t(1, 4), t(1, 5), groups)]))
     base = archive(spark, rows)
     applied = sorted((r.path, r.est_requests) for r in RP.apply_runs(base, batch).collect())
@@ -133,7 +134,7 @@ def test_rewrite_refuses_duplicate_keys(spark, scratch):
     hours = spark.createDataFrame([("z1", t(1, 3))], "zone string, ts timestamp")
     fresh = archive(spark, [(t(1, 3), "/x/", "US", 200, 1, 1.0, 1, 1)] * 2)
     with pytest.raises(IG.LoadRefused):
-        IG.rewrite_hours(spark, path, hours, fresh, f"{scratch}/stage")
+        IG.Load(spark, path).replace_hours(hours, fresh)
     assert contents(spark, path) == before
 
 
@@ -176,28 +177,44 @@ def test_batches_in_any_split_give_the_same_archive(spark, scratch):
     assert contents(spark, together) == expected
 
 
-def test_crash_before_ledger_commit_then_retry(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("step", ["prepared", "pointed", "published"])
+def test_crash_then_another_load_then_retry(spark, scratch, monkeypatch, step):
     rows = day_rows(1)
     pulls = pulls_frame(spark, [run_pulls(1, t(1, 2), t(1, 6), t(1, 7), [group(iso(t(1, 3)), path="/new/")])])
+    other = archive(spark, [(t(1, 15), "/other/", "US", 200, 2, 1.0, 2, 5)])
     clean = new_archive(spark, f"{scratch}/clean", rows)
     IG.apply_pulls(spark, clean, pulls)
+    IG.load_rollup(spark, clean, other)
 
     crashed = new_archive(spark, f"{scratch}/crash", rows)
-    real = IG._write_once
+    point, publish = IG._point, IG._publish
+
+    def crash(*args):
+        raise RuntimeError("simulated crash")
 
-    def failing(spark_, df, folder, partition=None):
-        if "/_ledger/pulls/" in folder:
-            raise RuntimeError("simulated crash")
-        return real(spark_, df, folder, partition)
+    def crash_when_done(spark_, path, load_id):
+        point(spark_, path, load_id) if load_id else crash()
 
-    monkeypatch.setattr(IG, "_write_once", failing)
-    with pytest.raises(RuntimeError):
-        IG.apply_pulls(spark, crashed, pulls)
-    monkeypatch.setattr(IG, "_write_once", real)
+    with monkeypatch.context() as patch:
+        patch.setattr(IG, "_point", {"prepared": crash, "pointed": point, "published": crash_when_done}[step])
+        patch.setattr(IG, "_publish", crash if step == "pointed" else publish)
+        with pytest.raises(RuntimeError, match="simulated"):
+            IG.apply_pulls(spark, crashed, pulls)
+    IG.load_rollup(spark, crashed, other)
     IG.apply_pulls(spark, crashed, pulls)
     assert contents(spark, crashed) == contents(spark, clean)
 
 
+def test_repeated_newest_window_keeps_other_loads_and_no_copies(spark, scratch):
+    path = new_archive(spark, scratch, day_rows(1))
+    pulls = pulls_frame(spark, [run_pulls(1, t(1, 2), t(1, 6), t(1, 7), [group(iso(t(1, 3)), path="/new/")])])
+    IG.replace_newest_windows(spark, path, pulls)
+    IG.load_rollup(spark, path, archive(spark, [(t(1, 15), "/other/", "US", 200, 2, 1.0, 2, 5)]))
+    IG.replace_newest_windows(spark, path, pulls)
+    assert hours_of(spark, path, "/new/") == [3] and hours_of(spark, path, "/other/") == [15]
+    assert os.listdir(f"{path}/_staging") == ["publishing"]
+
+
 def test_rollup_load_is_rerun_safe(spark, scratch):
     path = new_archive(spark, scratch, day_rows(1) + day_rows(2))
     batch = archive(spark, [(t(1, 10), "/r/", "US", 200, 2, 1.0, 2, 5), (t(1, 12), "/r/", "US", 200, 2, 1.0, 2, 5)])

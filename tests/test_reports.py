@@ -1,4 +1,4 @@
-"""Reports over the eight seed rows and hand-made edge cases."""
+"""Reports over a made-up hour and edge cases."""
 
 from __future__ import annotations
 
@@ -9,37 +9,23 @@ from edgetally.plans import dashboard as D
 from edgetally.plans import reports as REP
 from edgetally.schema import ARCHIVE_SCHEMA
 
-from conftest import AS_OF, archive, hours_ago, seed_rows
+from conftest import AS_OF, archive, hours_ago, mixed_hour
 
 
 def seeded(spark):
-    return archive(spark, seed_rows(hours_ago(1)))
+    return archive(spark, mixed_hour(hours_ago(1)))
 
 
-def test_daily_split(spark):
-    rows = REP.daily_split(seeded(spark)).collect()
-    assert [(r.blog, r.site, r.spam, r.total) for r in rows] == [(140, 40, 540, 720)]
-
-
-def test_hourly_bytes_per_category(spark):
-    got = {r.category: r.bytes for r in REP.category_hourly(seeded(spark)).collect()}
-    assert got == {"blog": 2000, "site": 3000, "spam": 3000}
-
-
-def test_summary_shares(spark):
-    rows = REP.category_summary(seeded(spark), "all", AS_OF).collect()
-    assert [(r.category, r.requests, r.pct) for r in rows] == [
-        ("spam", 540, 75.0),
-        ("blog", 140, 19.4),
-        ("site", 40, 5.6),
-    ]
-
-
-def test_series_totals_agree_with_summary(spark):
+def test_categories_agree_in_every_report(spark):
     df = seeded(spark)
-    for period, gran in [("day", "hour"), ("week", "day"), ("all", "month")]:
-        rows = REP.traffic_series(df, period, gran, AS_OF).collect()
-        assert sum(r.blog for r in rows) == 140 and sum(r.total for r in rows) == 720
+    split = REP.daily_split(df).first()
+    assert (split.blog, split.site, split.spam, split.total) == (105, 25, 320, 450)
+    assert {r.category: r.bytes for r in REP.category_hourly(df).collect()} == {"blog": 1050, "site": 250, "spam": 3200}
+    shares = [(r.category, r.requests, r.pct) for r in REP.category_summary(df, "all", AS_OF).collect()]
+    assert shares == [("spam", 320, 71.1), ("blog", 105, 23.3), ("site", 25, 5.6)]
+    for period, granularity in [("day", "hour"), ("week", "day"), ("all", "month")]:
+        series = REP.traffic_series(df, period, granularity, AS_OF).collect()
+        assert [(r.blog, r.total) for r in series] == [(105, 450)]
 
 
 def test_unknown_period_or_granularity_is_rejected(spark):
@@ -51,28 +37,28 @@ def test_unknown_period_or_granularity_is_rejected(spark):
         REP.traffic_series(seeded(spark), "week", "minute", AS_OF)
 
 
-def test_health(spark):
-    r = REP.archive_health(seeded(spark)).first()
-    assert r.rows == 8 and r.since == r.until and r.until_ts == int(hours_ago(1).timestamp())
+def test_health_spans_all_hours(spark):
+    df = archive(spark, mixed_hour(hours_ago(30)) + mixed_hour(hours_ago(2)))
+    r = REP.archive_health(df).first()
+    assert r.rows == 14 and r.since < r.until and r.until_ts == int(hours_ago(2).timestamp())
 
 
-def test_top_posts_and_countries_and_spam(spark):
+def test_top_lists_count_what_was_served(spark):
     df = seeded(spark)
-    posts = REP.top_posts(df, "all", 15, AS_OF).collect()
-    assert [(p.path, p.requests) for p in posts] == [
-        ("/blog/first-post/", 100),
-        ("/blog/another-post/", 40),
+    assert [(r.path, r.requests) for r in REP.top_posts(df, "all", 15, AS_OF).collect()] == [
+        ("/blog/tide-tables/", 72),
+        ("/blog/knots/", 33),
     ]
-    countries = REP.top_countries(df, "all", 15, AS_OF).collect()
-    assert [(c.country, c.requests) for c in countries] == [("US", 115), ("DE", 40), ("FR", 20), ("GB", 5)]
-    spam = REP.top_spam(df, 30, 50, AS_OF).collect()
-    assert (spam[0].path, spam[0].status, spam[0].requests) == ("/wp-admin/install.php", 301, 500)
+    countries = [(r.country, r.requests) for r in REP.top_countries(df, "all", 15, AS_OF).collect()]
+    assert countries == [("NZ", 93), ("IS", 33), ("KE", 4)]
+    spam = [(r.path, r.status, r.requests) for r in REP.top_spam(df, 30, 50, AS_OF).collect()]
+    assert spam == [("/login.cgi", 404, 250), ("/login.cgi", 403, 70)]
 
 
-def test_post_with_mixed_statuses(spark):
-    t = hours_ago(1)
-    df = archive(spark, [(t, "/blog/missing/", "US", 404, 1, 1.0, 50, 0), (t, "/blog/missing/", "US", 200, 1, 1.0, 10, 0)])
-    assert [(p.path, p.requests) for p in REP.top_posts(df, "all", 15, AS_OF).collect()] == [("/blog/missing/", 10)]
+def test_post_that_was_removed_keeps_only_served_requests(spark):
+    hour = [(hours_ago(5), "/blog/reefs/", "IS", status, n, 1.0, n, 0) for status, n in [(200, 8), (410, 90), (500, 3)]]
+    posts = REP.top_posts(archive(spark, hour), "all", 15, AS_OF).collect()
+    assert [(r.path, r.requests) for r in posts] == [("/blog/reefs/", 8)]
 
 
 def test_period_bounds_and_statuses(spark):
@@ -159,6 +145,6 @@ def test_share_of_total_rounds_and_guards_zero(spark):
 def test_combine_batches_keeps_every_row(spark):
     from edgetally.operators.replace import combine_batches
 
-    a = archive(spark, seed_rows(hours_ago(1))[:2])
-    b = archive(spark, seed_rows(hours_ago(1))[:2]).select(*reversed(a.columns))
+    a = archive(spark, mixed_hour(hours_ago(1))[:2])
+    b = archive(spark, mixed_hour(hours_ago(1))[:2]).select(*reversed(a.columns))
     assert combine_batches(a, b).count() == 4
