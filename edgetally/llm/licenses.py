@@ -7,6 +7,9 @@ and each of its lines, always entire.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +26,8 @@ EQUIVALENT = (
     (r"\b(gpl|lgpl|agpl|mpl|apache|license) ?(version |ver |v)(\d)", "$1 $3"),
     (r"\b(the|and|or) ", ""),
 )
-#: Every known text has one of these words; other texts need no digest.
-SIGN = r"(?i)licen[cs]e|permission|redistribution"
+#: Words with one of these may be spelt otherwise in a text that means the same.
+RESPELT = re.compile(r"licens|infringe|gpl|mpl|apache|\d")
 
 
 def canonical(text: Column) -> Column:
@@ -35,17 +38,35 @@ def canonical(text: Column) -> Column:
     return words
 
 
+def common_sign(known: list[str]) -> str:
+    """Pattern of a few words of which every text equal to a known one has at least one.
+
+    It matches everything if a canonical text has no word that is always spelt the same.
+    """
+    left, signs = [{w for w in text.split(" ") if w and not RESPELT.search(w)} for text in known], []
+    while left:
+        counts = Counter(word for words in left for word in words)
+        if not all(left):
+            return ""
+        signs.append(max(counts, key=lambda word: (counts[word], len(word), word)))
+        left = [words for words in left if signs[-1] not in words]
+    return "|".join(signs)
+
+
 def find_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None) -> DataFrame:
     """``doc_id``, ``license`` and ``n_places`` (different texts, paragraphs or lines that match).
 
-    ``known`` has pairs of licence and text; each text needs a word of ``SIGN``.  Null and empty texts
-    match nothing, repeated rows count once, and an empty table gives no rows.
+    ``known`` has pairs of licence and text.  Null and empty texts match nothing, repeated rows count
+    once, and an empty table gives no rows.
     """
     table = docs.sparkSession.createDataFrame(known or known_texts(), "license string, known string")
-    digests = table.select("license", F.sha2(canonical(F.col("known")), 256).alias("digest")).distinct()
+    table = table.select("license", canonical(F.col("known")).alias("known")).distinct()
+    sign = common_sign([row.known for row in table.collect()])
+    digests = table.select("license", F.sha2("known", 256).alias("digest"))
     text = F.col("text")
     places = F.array_distinct(F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, r"\r?\n")))
-    signed = docs.select("doc_id", "text").where(text.rlike(SIGN))
-    found = signed.select("doc_id", F.explode(F.filter(places, lambda place: place.rlike(SIGN))).alias("place"))
+    signed = docs.select("doc_id", "text").where(F.lower(text).rlike(sign))
+    found = signed.select("doc_id", F.explode(F.filter(places, lambda place: F.lower(place).rlike(sign))).alias("place"))
     hashed = found.select("doc_id", F.sha2(canonical(F.col("place")), 256).alias("digest"), F.xxhash64("place").alias("place"))
-    return hashed.join(digests, "digest").groupBy("doc_id", "license").agg(F.count_distinct("place").alias("n_places"))
+    # The known licences are few; sent to every task, they spare a shuffle of all lines.
+    return hashed.join(F.broadcast(digests), "digest").groupBy("doc_id", "license").agg(F.count_distinct("place").alias("n_places"))

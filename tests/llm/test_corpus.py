@@ -173,6 +173,13 @@ def test_licenses(spark):
     assert {(r.doc_id, r.license) for r in found} == {(0, "MIT"), (1, "MIT")}
 
 
+def test_every_known_licence_is_found(spark):
+    known = licenses.known_texts()
+    docs = spark.createDataFrame([(i, f"Some words.\n\n{text}\n\nMore words.") for i, (_, text) in enumerate(known) if "\n\n" not in text], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()}
+    assert found == {(i, name) for i, (name, text) in enumerate(known) if "\n\n" not in text}
+
+
 def test_warc_records(spark):
     page = "<html><title>A &amp; B</title><script>x()</script><p>One<br>two <a href='/c'>three</a></html>"
     source = spark.createDataFrame([("<urn:a>", "http://a/", "2026-01-01T00:00:00Z", "Server: s\r\n", page, "sha1:X"), ("<urn:b>", None, None, None, None, None)], "record_id string, target_uri string, date string, http_headers string, body string, payload_digest string")
