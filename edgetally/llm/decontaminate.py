@@ -3,13 +3,12 @@
 Benchmark items are TF-IDF vectors over hashed words, weighted by counts of the whole corpus.  A
 randomised SVD, computed in Spark over the items, gives a latent space.  Every document is cut into
 overlapping passages; their cosine with each item in that space selects candidates.  A candidate is a
-leak if the longest common subsequence of words covers most of the item, or a good part of it and
-the answer as well, as in a paraphrase.
+leak if the longest common subsequence of words covers most of the item, or, as in a paraphrase, a
+good part of it and the answer stands near; without a known answer the cosine decides instead.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +25,7 @@ STEP = 24
 #: Items that share one latent space; more items take more spaces.
 SPACE_ITEMS = 256
 MAX_ITEMS = 100_000
-#: Shorter answers occur anywhere and prove nothing.
+#: The words of shorter answers must stand side by side; those of longer ones only in order.
 MIN_ANSWER = 3
 _SHIFT = np.uint64(64 - hash_counts.BITS)
 
@@ -83,6 +82,17 @@ def common_subsequence(item: np.ndarray, passage: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def has_run(words: np.ndarray, passage: np.ndarray) -> bool:
+    """Whether the words stand side by side in the passage."""
+    if len(words) > len(passage):
+        return False
+    return bool((np.lib.stride_tricks.sliding_window_view(passage, len(words)) == words).all(axis=1).any())
+
+
+def has_answer(answer: np.ndarray, passage: np.ndarray) -> bool:
+    return has_run(answer, passage) if len(answer) < MIN_ANSWER else common_subsequence(answer, passage) == len(answer)
+
+
 class _Space:
     """One latent space and the items in it."""
 
@@ -120,8 +130,7 @@ class _Space:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.3, min_share: float = 0.75, min_share_with_answer: float = 0.6) -> DataFrame:
     """``doc_id``, ``item_id``, ``cosine`` and ``share`` (of the item found in order) of every leak.
 
-    ``benchmark`` has ``item_id``, ``text`` and, if known, ``answer``; without it the last sentence
-    stands for the answer.  Items without words and null texts match nothing; repeated items and
+    ``benchmark`` has ``item_id``, ``text`` and, if known, ``answer``.  Items without words and null texts match nothing; repeated items and
     documents give repeated rows; empty tables give none.  More than ``MAX_ITEMS`` items are refused.
     """
     spark = docs.sparkSession
@@ -130,7 +139,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.3, m
     if len(rows) > MAX_ITEMS:
         raise ValueError(f"more than {MAX_ITEMS} benchmark items")
     hashed = lambda text: words(*utf8(pa.array([text.lower()])), punctuation=False)[0]
-    items = [(r.item_id, w, hashed(r.answer or re.split(r"(?<=[.!?])\s+", r.text.strip())[-1])) for r in rows if len(w := hashed(r.text))]
+    items = [(r.item_id, w, hashed(r.answer or "")) for r in rows if len(w := hashed(r.text))]
     weights = word_weights(docs)
     spaces = [_Space(items[i : i + SPACE_ITEMS], weights, spark) for i in range(0, len(items), SPACE_ITEMS)]
     shared = spark.sparkContext.broadcast((weights, spaces))
@@ -155,7 +164,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.3, m
                     doc = owner[steps[passage]]
                     near = hashes[max(first[doc], steps[passage] - len(item)) : min(first[doc + 1], steps[passage] + 2 * STEP + len(item))]
                     share = common_subsequence(item, near) / len(item)
-                    if share >= min_share or share >= min_share_with_answer and len(answer) >= MIN_ANSWER and common_subsequence(answer, near) == len(answer):
+                    if share >= min_share or share >= min_share_with_answer and (not len(answer) or has_answer(answer, near)):
                         key = (int(doc), item_id)
                         found[key] = max(found.get(key, (0.0, 0.0)), (share, float(cosines[passage, number])))
             docs = block.column("doc_id").take(pa.array([doc for doc, _ in found], pa.int64()))

@@ -167,6 +167,17 @@ def test_leaks(spark, docs, rows, none):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_paraphrases_are_leaks(spark):
+    """Two thirds of each made-up item stay in order; its answer has one word or is not known."""
+    item = [f"word{i}" for i in range(36)]
+    changed = " ".join(w if i % 3 else f"other{i}" for i, w in enumerate(item))
+    docs = spark.createDataFrame([(1, f"{changed} Oslo"), (2, f"{changed} Bergen"), (3, "quite another text")], "doc_id long, text string")
+    leaks = lambda *values: {r.doc_id for r in decontaminate.find_leaks(docs, spark.createDataFrame([(1, *values)], "item_id long, text string, answer string")).collect()}
+    assert leaks(" ".join(item), "Oslo") == {1}
+    assert leaks(" ".join(item), None) == {1, 2}
+    assert leaks(" ".join(item[:34]) + ". Word34 word35.", None) == {1, 2}
+
+
 def test_licenses(spark):
     texts = ["Copyright (c) 2020 Somebody\n" + licenses.known_texts()[0][1].upper(), "intro\nLicensed under the MIT licence!\nrest", "no license", None]
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
