@@ -2,7 +2,8 @@
 
 Benchmark items are TF-IDF vectors over hashed words, weighted by counts of the whole corpus.  A
 randomised SVD, computed in Spark over the items, gives a latent space.  Every document is cut into
-overlapping passages; their cosine with each item in that space selects candidates.  A candidate is a
+overlapping passages, and long items into parts; their cosine in that space selects candidates, and
+so does a weight in common that a copy of the part cannot fall short of.  A candidate is a
 leak if the longest common subsequence of words covers most of the item, or, as in a paraphrase, a
 good part of it and the answer stands near; without a known answer the cosine decides instead.
 """
@@ -10,6 +11,7 @@ good part of it and the answer stands near; without a known answer the cosine de
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,12 @@ from edgetally.llm.texts import blocks, id_and_text, real_id, utf8
 
 #: Passages are two steps long, so each run of ``STEP`` words lies within one.
 STEP = 24
-#: Items that share one latent space; more items take more spaces.
-SPACE_ITEMS = 256
+#: Longest part of an item.  A copy of it touches four steps at most, so one of two passages has half of it.
+PART = 3 * STEP
+#: Parts that share one latent space; more parts take more spaces.
+SPACE_PARTS = 256
+#: Most words of an item this short are together in other texts by chance.
+CHANCE = 8
 MAX_ITEMS = 100_000
 #: The words of shorter answers must stand side by side; those of longer ones only in order.
 MIN_ANSWER = 3
@@ -93,27 +99,64 @@ def has_answer(answer: np.ndarray, passage: np.ndarray) -> bool:
     return has_run(answer, passage) if len(answer) < MIN_ANSWER else common_subsequence(answer, passage) == len(answer)
 
 
+class _Item(NamedTuple):
+    item_id: int
+    words: np.ndarray
+    distinct: frozenset[int]
+    answer: np.ndarray
+
+    def parts(self) -> list[np.ndarray]:
+        return np.array_split(self.words, -(-len(self.words) // PART))
+
+    def may_share(self, passage: np.ndarray, share: float) -> bool:
+        """Whether the passage has enough of the item's words, in whatever order."""
+        missing = len(self.distinct) - len(self.distinct.intersection(passage.tolist()))
+        return len(self.words) - missing >= share * len(self.words)
+
+    def share(self, passage: np.ndarray) -> float:
+        """How much of the item the passage has in order."""
+        return common_subsequence(self.words, passage) / len(self.words)
+
+    def close_share(self, passage: np.ndarray) -> float:
+        """The same within twice the item's length; very short items count only word for word."""
+        size = len(self.words)
+        if size <= CHANCE:
+            return float(has_run(self.words, passage))
+        return max(self.share(passage[i : i + 2 * size]) for i in range(0, len(passage), size))
+
+
+def least_weight(part: np.ndarray, share: float, weights: np.ndarray) -> float:
+    """What some passage has in common with the part at least, if a text has ``share`` of its words."""
+    squares = np.sort(weights[(part >> _SHIFT).astype(np.int64)].astype(float) ** 2)
+    least = squares[: int(np.ceil(share * len(part) - 1e-9))].sum()
+    return least if len(part) <= STEP else least / 2
+
+
 class _Space:
-    """One latent space and the items in it."""
+    """One latent space and the parts of items in it."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray, np.ndarray]], weights: np.ndarray, spark):
-        self.items = items
-        features = np.unique(np.concatenate([(w >> _SHIFT).astype(np.int64) for _, w, _ in items]))
-        rows = []
-        for _, hashes, _ in items:
+    def __init__(self, parts: list[tuple[_Item, np.ndarray]], share: float, weights: np.ndarray, spark):
+        self.items = [item for item, _ in parts]
+        features = np.unique(np.concatenate([(w >> _SHIFT).astype(np.int64) for _, w in parts]))
+        rows, least = [], []
+        for item, hashes in parts:
             places, counts = np.unique(np.searchsorted(features, (hashes >> _SHIFT).astype(np.int64)), return_counts=True)
             values = counts * weights[features[places]].astype(float)
-            rows.append((places.tolist(), (values / np.linalg.norm(values)).tolist()))
+            length = np.linalg.norm(values) or 1.0
+            rows.append((places.tolist(), (values / length).tolist()))
+            least.append(least_weight(hashes, 1.0 if len(item.words) <= CHANCE else share, weights) / length)
+        # Slightly less, for rounding.
+        self.least = np.array(least, np.float32) * np.float32(0.999)
         frame = spark.createDataFrame(rows, "places array<int>, values array<double>").repartition(4)
-        basis = randomised_svd(frame, len(features), len(items))
+        basis = randomised_svd(frame, len(features), len(parts))
         # The last row is for words of no item.
         self.place = np.full(1 << hash_counts.BITS, len(features), np.int32)
         self.place[features] = np.arange(len(features))
         self.words = np.vstack([basis * weights[features][:, None], np.zeros(basis.shape[1])]).astype(np.float32)
         self.latent = np.stack([np.array(v) @ basis[p] for p, v in rows]).astype(np.float32)
 
-    def cosines(self, features: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        """Of each passage (rows) with each item."""
+    def products(self, features: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """Of each passage (rows) with each part, whose vectors have length one."""
         places = self.place[features]
         known = np.flatnonzero(places < len(self.words) - 1)
         sums = np.zeros((len(steps), self.words.shape[1]), np.float32)
@@ -124,7 +167,7 @@ class _Space:
                 a, b = first[part[0]], first[part[-1] + 1] if part[-1] + 1 < len(first) else len(known)
                 sums[step[first[part]]] = np.add.reduceat(self.words[places[known[a:b]]], first[part] - a, axis=0)
         sums[:-1] += sums[1:]
-        return sums @ self.latent.T / lengths[:, None]
+        return sums @ self.latent.T
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.3, min_share: float = 0.75, min_share_with_answer: float = 0.6) -> DataFrame:
@@ -139,9 +182,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.3, m
     if len(rows) > MAX_ITEMS:
         raise ValueError(f"more than {MAX_ITEMS} benchmark items")
     hashed = lambda text: words(*utf8(pa.array([text.lower()])), punctuation=False)[0]
-    items = [(r.item_id, w, hashed(r.answer or "")) for r in rows if len(w := hashed(r.text))]
+    items = [_Item(r.item_id, w, frozenset(w.tolist()), hashed(r.answer or "")) for r in rows if len(w := hashed(r.text))]
+    parts = [(item, part) for item in items for part in item.parts()]
+    lowest = min(min_share, min_share_with_answer)
     weights = word_weights(docs)
-    spaces = [_Space(items[i : i + SPACE_ITEMS], weights, spark) for i in range(0, len(items), SPACE_ITEMS)]
+    spaces = [_Space(parts[i : i + SPACE_PARTS], lowest, weights, spark) for i in range(0, len(parts), SPACE_PARTS)]
     shared = spark.sparkContext.broadcast((weights, spaces))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,17 +201,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.3, m
             steps = np.flatnonzero((np.arange(len(hashes)) - first[owner]) % STEP == 0)
             squares = np.add.reduceat(weights[features] ** 2, steps)
             squares[:-1] += squares[1:]
+            lengths = np.sqrt(squares)
             found: dict[tuple[int, int], tuple] = {}
             for space in spaces:
-                cosines = space.cosines(features, np.sqrt(squares), steps)
-                for passage, number in zip(*(x.tolist() for x in np.nonzero(cosines >= min_cosine))):
-                    item_id, item, answer = space.items[number]
-                    doc = owner[steps[passage]]
-                    near = hashes[max(first[doc], steps[passage] - len(item)) : min(first[doc + 1], steps[passage] + 2 * STEP + len(item))]
-                    share = common_subsequence(item, near) / len(item)
-                    if share >= min_share or share >= min_share_with_answer and (not len(answer) or has_answer(answer, near)):
-                        key = (int(doc), item_id)
-                        found[key] = max(found.get(key, (0.0, 0.0)), (share, float(cosines[passage, number])))
+                products = space.products(features, steps)
+                for passage, number in zip(*(x.tolist() for x in np.nonzero(products >= np.minimum(min_cosine * lengths[:, None], space.least)))):
+                    item, doc, start = space.items[number], owner[steps[passage]], steps[passage]
+                    cosine = float(products[passage, number] / lengths[passage])
+                    # A short item in a passage of other matters must stand close together.
+                    close = cosine < min_cosine and len(item.words) <= STEP
+                    reach = 0 if close else len(item.words)
+                    near = hashes[max(first[doc], start - reach) : min(first[doc + 1], start + 2 * STEP + reach)]
+                    if not item.may_share(near, lowest):
+                        continue
+                    share = item.close_share(near) if close else item.share(near)
+                    if share >= min_share or share >= min_share_with_answer and (has_answer(item.answer, near) if len(item.answer) else cosine >= min_cosine):
+                        key = (int(doc), item.item_id)
+                        found[key] = max(found.get(key, (0.0, 0.0)), (share, cosine))
             docs = block.column("doc_id").take(pa.array([doc for doc, _ in found], pa.int64()))
             yield pa.record_batch([docs, pa.array([i for _, i in found], pa.int64()), pa.array([c for _, c in found.values()], pa.float64()), pa.array([s for s, _ in found.values()], pa.float64())], ["doc_id", "item_id", "cosine", "share"])
 

@@ -178,6 +178,19 @@ def test_paraphrases_are_leaks(spark):
     assert leaks(" ".join(item[:34]) + ". Word34 word35.", None) == {1, 2}
 
 
+def test_copies_of_any_length_are_leaks(spark):
+    """Made-up items from 3 to 1500 words stand word for word in the middle of rarer words."""
+    rng = random.Random(3)
+    common, rare = [f"c{i}" for i in range(300)], [f"r{i}" for i in range(20_000)]
+    items = [" ".join(rng.choices(common, k=size)) for size in (3, 4, 5, 8, 9, 24, 25, 48, 73, 200, 800, 1500) for _ in range(4)]
+    around = lambda: " ".join(rng.choices(rare, k=rng.randrange(30, 90)))
+    docs = spark.createDataFrame([(i, f"{around()} {item} {around()}") for i, item in enumerate(items)] + [(-1, " ".join(common * 30))], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert {(i, i) for i in range(len(items))} <= found
+    assert not any(doc == -1 for doc, _ in found)
+
+
 def test_licenses(spark):
     texts = ["Copyright (c) 2020 Somebody\n" + licenses.known_texts()[0][1].upper(), "intro\nLicensed under the MIT licence!\nrest", "no license", None]
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
