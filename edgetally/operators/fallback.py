@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgetally.operators.responses import HOUR_FORMAT, parse_pulls
+from edgetally.operators.responses import HOUR_FORMAT, parse_pulls, whole_number
 from edgetally.operators.topk import top_k
 
 
@@ -27,8 +27,8 @@ def fallback_groups(pulls: DataFrame) -> DataFrame:
             F.struct("pulled_at", "pull_id").alias("_rank"),
             F.struct(
                 F.col("pull_id"),
-                F.col("g.sum.requests").alias("requests"),
-                F.col("g.sum.bytes").alias("bytes"),
+                whole_number("g.sum.requests").alias("requests"),
+                whole_number("g.sum.bytes").alias("bytes"),
                 F.col("g.sum.countryMap").alias("countries"),
                 F.col("g.sum.responseStatusMap").alias("statuses"),
             ).alias("_g"),
@@ -44,7 +44,7 @@ def fallback_groups(pulls: DataFrame) -> DataFrame:
 def hourly_totals(pulls: DataFrame) -> DataFrame:
     """Hourly request and byte totals per zone from the fallback dataset, newest pull winning each hour."""
     return fallback_groups(pulls).select(
-        "zone", "ts", F.col("requests").cast("long"), F.col("bytes").cast("long"), "pull_id"
+        "zone", "ts", "requests", "bytes", "pull_id"
     )
 
 
@@ -54,7 +54,7 @@ def hourly_totals_by_country(pulls: DataFrame) -> DataFrame:
         fallback_groups(pulls)
         .select("zone", "ts", F.explode("countries").alias("c"))
         .groupBy("zone", "ts", F.coalesce(F.col("c.clientCountryName"), F.lit("")).alias("country"))
-        .agg(F.sum("c.requests").cast("long").alias("requests"))
+        .agg(F.sum(whole_number("c.requests")).cast("long").alias("requests"))
     )
 
 
@@ -63,8 +63,8 @@ def hourly_totals_by_status(pulls: DataFrame) -> DataFrame:
     return (
         fallback_groups(pulls)
         .select("zone", "ts", F.explode("statuses").alias("s"))
-        .groupBy("zone", "ts", F.col("s.edgeResponseStatus").cast("int").alias("status"))
-        .agg(F.sum("s.requests").cast("long").alias("requests"))
+        .groupBy("zone", "ts", whole_number("s.edgeResponseStatus").try_cast("int").alias("status"))
+        .agg(F.sum(whole_number("s.requests")).cast("long").alias("requests"))
     )
 
 

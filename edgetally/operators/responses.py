@@ -9,7 +9,7 @@ otherwise parse into null fields and look like an empty answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.estimates import estimate, usable_interval
@@ -23,6 +23,12 @@ LOADABLE_OUTCOMES = ["no_rows", "ok"]
 PULL_META = ["pull_id", "run_id", "zone", "dataset", "since", "until", "pulled_at", "http_status"]
 
 
+def whole_number(text: Column | str) -> Column:
+    """A number of a group as bigint, whether written 5 or 5.0; null if the text is no number."""
+    t = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(t.try_cast("bigint"), t.try_cast("decimal(38,6)").try_cast("bigint"))
+
+
 def distinct_pulls(pulls: DataFrame) -> DataFrame:
     """Landed pulls with identical copies (same ``pull_id``) kept once."""
     return pulls.dropDuplicates(["pull_id"])
@@ -119,10 +125,10 @@ def unwrap_groups(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame
         F.col("g.dimensions.datetimeHour").alias("datetime_hour"),
         F.col("g.dimensions.clientRequestPath").alias("path"),
         F.col("g.dimensions.clientCountryName").alias("country"),
-        F.col("g.dimensions.edgeResponseStatus").alias("status"),
-        F.col("g.count").alias("count"),
-        F.col("g.sum.edgeResponseBytes").alias("bytes"),
-        F.col("g.avg.sampleInterval").alias("sample_interval"),
+        whole_number("g.dimensions.edgeResponseStatus").try_cast("int").alias("status"),
+        whole_number("g.count").alias("count"),
+        whole_number("g.sum.edgeResponseBytes").alias("bytes"),
+        F.col("g.avg.sampleInterval").try_cast("double").alias("sample_interval"),
         *keep,
     )
 

@@ -100,10 +100,10 @@ TABLE_SCHEMAS = {
     "geo_regions": REGIONS_SCHEMA,
 }
 
-# One adaptive group as the API returns it.
+# One adaptive group as the API returns it.  Numbers are read as text, since 5, 5.0 and "5" all occur.
 ADAPTIVE_GROUP = T.StructType(
     [
-        T.StructField("count", T.LongType()),
+        T.StructField("count", T.StringType()),
         T.StructField(
             "dimensions",
             T.StructType(
@@ -111,12 +111,12 @@ ADAPTIVE_GROUP = T.StructType(
                     T.StructField("datetimeHour", T.StringType()),
                     T.StructField("clientRequestPath", T.StringType()),
                     T.StructField("clientCountryName", T.StringType()),
-                    T.StructField("edgeResponseStatus", T.IntegerType()),
+                    T.StructField("edgeResponseStatus", T.StringType()),
                 ]
             ),
         ),
-        T.StructField("sum", T.StructType([T.StructField("edgeResponseBytes", T.LongType())])),
-        T.StructField("avg", T.StructType([T.StructField("sampleInterval", T.DoubleType())])),
+        T.StructField("sum", T.StructType([T.StructField("edgeResponseBytes", T.StringType())])),
+        T.StructField("avg", T.StructType([T.StructField("sampleInterval", T.StringType())])),
     ]
 )
 
@@ -128,15 +128,15 @@ FALLBACK_GROUP = T.StructType(
             "sum",
             T.StructType(
                 [
-                    T.StructField("requests", T.LongType()),
-                    T.StructField("bytes", T.LongType()),
+                    T.StructField("requests", T.StringType()),
+                    T.StructField("bytes", T.StringType()),
                     T.StructField(
                         "countryMap",
                         T.ArrayType(
                             T.StructType(
                                 [
                                     T.StructField("clientCountryName", T.StringType()),
-                                    T.StructField("requests", T.LongType()),
+                                    T.StructField("requests", T.StringType()),
                                 ]
                             )
                         ),
@@ -146,8 +146,8 @@ FALLBACK_GROUP = T.StructType(
                         T.ArrayType(
                             T.StructType(
                                 [
-                                    T.StructField("edgeResponseStatus", T.IntegerType()),
-                                    T.StructField("requests", T.LongType()),
+                                    T.StructField("edgeResponseStatus", T.StringType()),
+                                    T.StructField("requests", T.StringType()),
                                 ]
                             )
                         ),
