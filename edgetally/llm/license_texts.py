@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 NOTICE_PHRASES = (
     "Released under",
     "Licensed under",
@@ -53,6 +55,7 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
 
 
 def known_texts() -> list[tuple[str, str]]:
-    """(licence, text) of every full text and notice."""
+    """(licence, text) of every full text and notice; of long licences, the terms without preamble and appendix."""
+    terms = [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files("edgetally.llm").joinpath("license_terms").iterdir()]
     notices = [(name, f"{phrase} {spelling}") for phrase in NOTICE_PHRASES for name, spellings in LICENSE_NAMES.items() for spelling in spellings]
-    return [*FULL_TEXTS.items(), *notices]
+    return [*FULL_TEXTS.items(), *sorted(terms), *notices]

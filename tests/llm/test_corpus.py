@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -199,9 +200,19 @@ def test_licenses(spark):
 
 def test_every_known_licence_is_found(spark):
     known = licenses.known_texts()
-    docs = spark.createDataFrame([(i, f"Some words.\n\n{text}\n\nMore words.") for i, (_, text) in enumerate(known) if "\n\n" not in text], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, f"Some words.\n\n{text}\n\nMore words.") for i, (_, text) in enumerate(known)], "doc_id long, text string")
     found = {(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()}
-    assert found == {(i, name) for i, (name, text) in enumerate(known) if "\n\n" not in text}
+    assert found == {(i, name) for i, (name, _) in enumerate(known)}
+
+
+def test_licence_files_are_found(spark):
+    """Made-up files: a title and an owner above the text, other line breaks, and text around it."""
+    full = [(name, text) for name, text in licenses.known_texts() if len(text) > 500]
+    wrapped = lambda text: "\n\n".join(textwrap.fill(part, 50) for part in text.split("\n\n"))
+    texts = [f"{name} License\nCopyright (c) 2020 Somebody\n{wrapped(text)}\n\nMore words." for name, text in full]
+    texts.append("\n\n".join(text for _, text in full))
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(full)} | {(len(full), name) for name, _ in full}
 
 
 def test_warc_records(spark):
