@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgetally.llm import decontaminate, exact_dedup, jaccard, language_id, licenses, piece_lattice, repeats, secrets, token_files
+from edgetally.llm import collocations as phrases
+from edgetally.llm import decontaminate, exact_dedup, jaccard, language_id, licenses, packing, piece_lattice, repeats, secrets, token_files, whitening
 from edgetally.llm.texts import read_documents
 from edgetally.session import scratch_dir
 
@@ -72,3 +73,29 @@ def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that documents state in a line, a paragraph or as their whole text."""
     return licenses.find_licenses(read_documents(spark, tables_dir))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding in its decorrelated coordinates, one row per component."""
+    stored = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding")
+    vectors = whitening.fixed_point(stored, "embedding", scale=64, shift=1_000_000)
+    model = whitening.fit(vectors, "embedding")
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    error, explained = whitening.identity_error(vectors, "embedding", model), (model.variances / model.total).tolist()
+    each = whitening.whiten(vectors, "vec_id", "embedding", model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", F.get(F.lit(explained).cast("array<double>"), F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a training sequence and a checksum of its ids."""
+    pieces = packing.pack(read_documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of each language, with the counts they are scored by."""
+    return phrases.collocations(read_documents(spark, tables_dir))

@@ -7,10 +7,13 @@ are 64-bit hashes: a polynomial over the bytes, taken from running sums, then mi
 from __future__ import annotations
 
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 
 SHINGLE = 5
+#: Bytes hashed at once, and the longest span whose hash is the polynomial.
+SLICE, LONG = 1 << 18, 256
 _BASE = 0x9E3779B97F4A7C15 | 1
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -25,10 +28,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, for one slice; workers keep them."""
+
     def of(base: int) -> np.ndarray:
-        steps = np.full(size, base, np.uint64)
+        steps = np.full(SLICE + LONG, base, np.uint64)
         steps[0] = 1
         return np.multiply.accumulate(steps)
 
@@ -36,11 +41,30 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def span_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of the bytes from each ``first`` to before its ``end``."""
-    powers, inverse = _powers(1 << int(len(data)).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * powers[: len(data)], out=sums[1:])
-    return mix((sums[end] - sums[first]) * inverse[first])
+    """Hash of the bytes from each ``first`` to before its ``end``.
+
+    Data of any length are hashed in slices.  Spans longer than ``LONG`` get a cryptographic hash, as
+    long strings with equal polynomials are easily made.
+    """
+    if np.any(first[1:] < first[:-1]):
+        order = np.argsort(first, kind="stable")
+        found = np.empty(len(first), np.uint64)
+        found[order] = span_hashes(data, first[order], end[order])
+        return found
+    powers, inverse = _powers()
+    found, stop, at = np.empty(len(first), np.uint64), np.minimum(end, first + LONG), 0
+    while at < len(first):
+        low = int(first[at])
+        upto = int(np.searchsorted(first, low + SLICE))
+        part = data[low : int(stop[at:upto].max())]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((part + np.uint64(1)) * powers[: len(part)], out=sums[1:])
+        begin = first[at:upto] - low
+        found[at:upto] = mix((sums[stop[at:upto] - low] - sums[begin]) * inverse[begin])
+        at = upto
+    for i in np.flatnonzero(end > stop).tolist():
+        found[i] = int.from_bytes(blake2b(data[first[i] : end[i]].tobytes(), digest_size=8).digest(), "little")
+    return found
 
 
 def words(data: np.ndarray, starts: np.ndarray, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
