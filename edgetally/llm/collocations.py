@@ -66,7 +66,7 @@ def _words(data: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     kind = _KIND[data]
     solid = kind == _SOLID
     after = np.append(False, solid[:-1])
-    pieces = np.cumsum(kind == _BREAK)[solid & ~after]
+    pieces = np.cumsum(kind == _BREAK, dtype=np.int32)[solid & ~after]
     kept = solid | after
     return _spaced(np.where(solid, _LOWER[data], 32).astype(np.uint8)[kept]).dictionary_encode(), pieces
 
@@ -124,7 +124,7 @@ def suffixes(texts: DataFrame, frequent: np.ndarray, common: dict[str, list[str]
             # Word 0 ends a suffix: after the last word of a piece and at words that are not frequent.
             number = words.indices.to_numpy(zero_copy_only=False).astype(np.int32) + 1
             number[~known[number]] = 0
-            number, pieces = np.append(number, np.zeros(LONGEST, np.int32)), np.append(pieces, np.full(LONGEST, -1))
+            number, pieces = np.append(number, np.zeros(LONGEST, np.int32)), np.append(pieces, np.full(LONGEST, -1, np.int32))
             at = np.flatnonzero((number[:-LONGEST] > 0) & (number[1 : 1 - LONGEST] > 0) & (pieces[:-LONGEST] == pieces[1 : 1 - LONGEST]))
             keys = [number[at]]
             for depth in range(1, LONGEST):
@@ -156,7 +156,7 @@ def equal_partitions(keys: np.ndarray, counts: np.ndarray, spread: np.ndarray, l
     row's ``spread`` says that other tasks hold a share of them.  All partitions of a round are split
     at once.
     """
-    order, sizes, depths = np.arange(len(keys)), np.array([len(keys)]), np.zeros(1, np.int64)
+    order, sizes, depths = np.arange(len(keys), dtype=np.int32), np.array([len(keys)]), np.zeros(1, np.int64)
     flat, width = keys.reshape(-1), keys.shape[1]
     while len(order):
         first = np.cumsum(sizes) - sizes
@@ -165,7 +165,7 @@ def equal_partitions(keys: np.ndarray, counts: np.ndarray, spread: np.ndarray, l
         if not len(order):
             break
         first, part = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-        key = flat[order * width + depths[part]]
+        key = flat[order * np.int64(width) + depths[part]]
         a, b, c = key[first], key[first + sizes // 2], key[first + sizes - 1]
         pivot = np.maximum(np.minimum(a, b), np.minimum(np.maximum(a, b), c))
         side, going = key - pivot[part], []
@@ -185,13 +185,16 @@ def count_phrases(dealt: DataFrame, parts: int, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``n`` of all phrases of 2 to ``LONGEST`` words that occur ``least`` times."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if not rows:
+        held = list(batches)
+        if not sum(batch.num_rows for batch in held):
             return
+        rows = pa.Table.from_batches(held)
+        held.clear()
         data, starts = utf8(rows["text"].combine_chunks())
-        words = _spaced(data).dictionary_encode()
-        begin = np.append(0, np.cumsum(data == 32))[starts]
-        lengths, begin = np.diff(begin), begin[:-1]
+        rows = rows.drop_columns("text")
+        words = _spaced(data)
+        begin = np.searchsorted(np.frombuffer(words.buffers()[1], np.int32), starts.astype(np.int32)).astype(np.int32)
+        words, lengths, begin = words.dictionary_encode(), np.diff(begin), begin[:-1]
         number = np.append(words.indices.to_numpy(zero_copy_only=False) + 1, np.zeros(LONGEST, np.int32))
         langs = rows["lang"].combine_chunks().dictionary_encode()
         keys = np.stack([langs.indices.to_numpy(zero_copy_only=False) + 1, *(np.where(depth < lengths, number[begin + depth], 0) for depth in range(LONGEST))], 1)
