@@ -28,7 +28,7 @@ LEAST = 100
 TOP = 2000
 NO_LANGUAGE = "und"
 #: Suffixes that one task sorts, about, and bytes of text that are cut into suffixes at once.
-PART_WORDS, SLICE_BYTES = 4_000_000, 8 << 20
+PART_WORDS, SLICE_BYTES = 2_000_000, 4 << 20
 #: Bits of the filter of frequent words.  Its size is fixed; words that share a bit cost only time.
 FILTER_BITS = 1 << 26
 _SOLID, _WHITE, _BREAK = 0, 1, 2
