@@ -31,6 +31,10 @@ NO_LANGUAGE = "und"
 PART_WORDS, SLICE_BYTES = 2_000_000, 4 << 20
 #: Bits of the filter of frequent words.  Its size is fixed; words that share a bit cost only time.
 FILTER_BITS = 1 << 26
+#: Words with a number of their own, the longest of them in bytes, and suffixes in a row.  All other
+#: words of a row have numbers above these, up to the largest of 16 bits.
+NUMBERED, LONGEST_SPELLED, ROW_SUFFIXES = 50_000, 256, 3_000
+WORDS = [f"w{depth}" for depth in range(LONGEST)]
 _SOLID, _WHITE, _BREAK = 0, 1, 2
 _KIND = np.zeros(256, np.uint8)
 _KIND[list(b" \t")] = _WHITE
@@ -104,20 +108,35 @@ def _filter(frequent: DataFrame) -> np.ndarray:
     return found.reshape(-1)
 
 
-def suffixes(texts: DataFrame, frequent: np.ndarray, common: dict[str, list[str]], parts: int) -> DataFrame:
+def _vocabulary(frequent: DataFrame, size: int) -> tuple[dict[str, tuple[pa.Array, np.ndarray]], pa.Array]:
+    """The commonest words, numbered from 1 by falling count: numbers by language, and all spelled out."""
+    rows = frequent.where(F.octet_length("word") <= LONGEST_SPELLED).orderBy(F.desc("n"), "lang", "word").limit(size).collect()
+    words: dict[str, tuple[list, list]] = {}
+    for number, row in enumerate(rows, 1):
+        for held, value in zip(words.setdefault(row.lang, ([], [])), (f"{row.word} ".encode(), number)):
+            held.append(value)
+    spelled = pa.array([f"{row.word} ".encode() for row in rows], pa.binary())
+    return {lang: (pa.array(held, pa.binary()), np.array(numbers)) for lang, (held, numbers) in words.items()}, spelled
+
+
+def _lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
+
+
+def suffixes(texts: DataFrame, frequent: np.ndarray, numbers: dict[str, tuple[pa.Array, np.ndarray]], common: int, parts: int) -> DataFrame:
     """Suffixes of 2 to ``LONGEST`` words that only hold frequent words, with how often a slice has each.
 
-    ``spread`` is the number of leading words that are common.  Suffixes are dealt out by these and
-    the next word.
+    A row holds many suffixes of one part: lists of their first, second and later words and of counts.
+    Words are numbers of the vocabulary; higher ones stand for words in ``rare``, and 0 ends a suffix.
+    Suffixes are dealt out by their leading words up to the first one that is not among the ``common``
+    first words of the vocabulary.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((frequent, common))
+    shared = texts.sparkSession.sparkContext.broadcast((frequent, numbers))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, common = shared.value
+        bits, numbers = shared.value
         for lang, data in _slices(batches):
             words, pieces = _words(data)
-            if not len(words):
-                continue
             hashes = _hashes(lang, words.dictionary)
             bit = (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
             known = np.append(False, bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0)
@@ -126,26 +145,47 @@ def suffixes(texts: DataFrame, frequent: np.ndarray, common: dict[str, list[str]
             number[~known[number]] = 0
             number, pieces = np.append(number, np.zeros(LONGEST, np.int32)), np.append(pieces, np.full(LONGEST, -1, np.int32))
             at = np.flatnonzero((number[:-LONGEST] > 0) & (number[1 : 1 - LONGEST] > 0) & (pieces[:-LONGEST] == pieces[1 : 1 - LONGEST]))
+            if not len(at):
+                continue
             keys = [number[at]]
             for depth in range(1, LONGEST):
                 keys.append(np.where((keys[-1] > 0) & (pieces[at + depth] == pieces[at]), number[at + depth], 0))
-            names = [f"w{depth}" for depth in range(LONGEST)]
-            grouped = pa.table([*map(pa.array, keys)], names).group_by(names, use_threads=False).aggregate([([], "count_all")])
-            keys = [grouped[name].to_numpy() for name in names]
-            spelled = pa.concat_arrays([pa.array([b""], pa.binary()), words.dictionary])
-            hot = np.append(False, pc.is_in(words.dictionary, pa.array([f"{w} ".encode() for w in common.get(lang, [])], pa.binary())).to_numpy(zero_copy_only=False))
-            hashes = np.append(np.uint64(0), hashes)
-            route, spread, leading = np.zeros(len(keys[0]), np.uint64), np.zeros(len(keys[0]), np.int8), np.ones(len(keys[0]), bool)
-            for key in keys:
-                route = np.where(leading, route * np.uint64(0x9E3779B97F4A7C15) + hashes[key], route)
-                leading &= hot[key]
-                spread += leading
-            route ^= route >> np.uint64(32)
-            text = pc.binary_join_element_wise(*(spelled.take(pa.array(key)) for key in keys), b"")
-            columns = [pa.array((route % np.uint64(parts)).astype(np.int32)), pa.array([lang] * len(text)).dictionary_encode().cast(pa.string()), text, pa.array(spread), grouped["count_all"].combine_chunks()]
-            yield pa.record_batch(columns, ["part", "lang", "text", "spread", "n"])
-
-    return texts.mapInArrow(run, "part int, lang string, text binary, spread byte, n long")
+            grouped = pa.table([*map(pa.array, keys)], WORDS).group_by(WORDS, use_threads=False).aggregate([([], "count_all")])
+            keys, counts = [grouped[name].to_numpy() for name in WORDS], grouped["count_all"].to_numpy().astype(np.int32)
+            known_words, known_numbers = numbers.get(lang, (pa.array([], pa.binary()), np.zeros(0, np.int64)))
+            place = pc.index_in(words.dictionary, known_words).fill_null(-1).to_numpy(zero_copy_only=False)
+            coded = np.concatenate([[0], np.where(place >= 0, np.append(known_numbers, 0)[place], NUMBERED + 1)])
+            yield _dealt(lang, words.dictionary, keys, counts, coded, np.append(np.uint64(0), hashes), common, parts)
+
+    lists = ", ".join(f"{name} array<short>" for name in WORDS)
+    return texts.mapInArrow(run, f"part int, lang string, {lists}, n array<int>, rare array<binary>")
+
+
+def _dealt(lang: str, spelled: pa.Array, keys: list[np.ndarray], counts: np.ndarray, coded: np.ndarray, hashes: np.ndarray, common: int, parts: int) -> pa.RecordBatch:
+    """Rows of suffixes for each part; ``coded`` has the number of each word in the vocabulary."""
+    route, leading = np.zeros(len(counts), np.uint64), np.ones(len(counts), bool)
+    for key in keys:
+        route = np.where(leading, route * np.uint64(0x9E3779B97F4A7C15) + hashes[key], route)
+        leading &= (coded[key] > 0) & (coded[key] <= common)
+    part = ((route ^ route >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+    # Like suffixes side by side take less room.
+    order = np.lexsort((coded[keys[2]], coded[keys[1]], coded[keys[0]], part))
+    part, keys, counts = part[order], [key[order] for key in keys], counts[order]
+    first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    rank = np.arange(len(part)) - np.repeat(first, np.diff(np.append(first, len(part))))
+    begins = np.flatnonzero(rank % ROW_SUFFIXES == 0)
+    ends = np.append(begins, len(part))
+    row = np.repeat(np.arange(len(begins)), np.diff(ends))
+    # Words outside the vocabulary are numbered anew in each row.
+    columns = np.stack([coded[key] for key in keys])
+    outside = columns > NUMBERED
+    used, again = np.unique((row * len(coded) + np.stack(keys))[outside], return_inverse=True)
+    offsets = np.searchsorted(used, np.arange(len(begins) + 1) * len(coded))
+    columns[outside] = NUMBERED + 1 + again - offsets[used // len(coded)][again]
+    lists = [_lists(ends, column.astype(np.uint16).view(np.int16)) for column in columns]
+    rare = _lists(offsets, spelled.take(pa.array(used % len(coded) - 1)))
+    names = ["part", "lang", *WORDS, "n", "rare"]
+    return pa.record_batch([pa.array(part[begins].astype(np.int32)), pa.array([lang] * len(begins)), *lists, _lists(ends, counts), rare], names)
 
 
 def equal_partitions(keys: np.ndarray, counts: np.ndarray, spread: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -181,37 +221,51 @@ def equal_partitions(keys: np.ndarray, counts: np.ndarray, spread: np.ndarray, l
         order, sizes, depths = (np.concatenate(column) for column in zip(*going))
 
 
-def count_phrases(dealt: DataFrame, parts: int, least: int) -> DataFrame:
+def count_phrases(dealt: DataFrame, vocabulary: pa.Array, common: int, parts: int, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``n`` of all phrases of 2 to ``LONGEST`` words that occur ``least`` times."""
+    shared = dealt.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not sum(batch.num_rows for batch in held):
+        rows = [batch for batch in batches if batch.num_rows]
+        if not rows:
             return
-        rows = pa.Table.from_batches(held)
-        held.clear()
-        data, starts = utf8(rows["text"].combine_chunks())
-        rows = rows.drop_columns("text")
-        words = _spaced(data)
-        begin = np.searchsorted(np.frombuffer(words.buffers()[1], np.int32), starts.astype(np.int32)).astype(np.int32)
-        words, lengths, begin = words.dictionary_encode(), np.diff(begin), begin[:-1]
-        number = np.append(words.indices.to_numpy(zero_copy_only=False) + 1, np.zeros(LONGEST, np.int32))
-        langs = rows["lang"].combine_chunks().dictionary_encode()
-        keys = np.stack([langs.indices.to_numpy(zero_copy_only=False) + 1, *(np.where(depth < lengths, number[begin + depth], 0) for depth in range(LONGEST))], 1)
-        counts, spread = rows["n"].to_numpy(), rows["spread"].to_numpy().astype(np.int64)
-        # The language is the first column; a share elsewhere begins one column later than in words.
+        rows = pa.Table.from_batches(rows).combine_chunks()
+        whole = {name: rows[name].combine_chunks() for name in rows.column_names}
+        langs, rare = whole["lang"].dictionary_encode(), whole["rare"].flatten().dictionary_encode()
+        row = np.repeat(np.arange(len(rows)), whole["n"].value_lengths())
+        offsets = np.append(0, np.cumsum(whole["rare"].value_lengths()))
+        keys = np.zeros((len(row), LONGEST + 1), np.int32)
+        keys[:, 0] = langs.indices.to_numpy(zero_copy_only=False)[row] + 1
+        counts, spread, leading = whole["n"].flatten().to_numpy().astype(np.int64), np.zeros(len(row), np.int32), np.ones(len(row), bool)
+        for depth, name in enumerate(WORDS, 1):
+            key = whole[name].flatten().to_numpy().view(np.uint16).astype(np.int32)
+            leading &= (key > 0) & (key <= common)
+            spread += leading
+            outside = np.flatnonzero(key > NUMBERED)
+            key[outside] = NUMBERED + 1 + rare.indices.to_numpy(zero_copy_only=False)[offsets[row[outside]] + key[outside] - NUMBERED - 1]
+            keys[:, depth] = key
+        langs, rare = langs.dictionary, rare.dictionary
+        del rows, whole, row
+        # The language is the first column, so a share elsewhere reaches one column further than words.
         for depth, pointer, n in equal_partitions(keys, counts, np.where(spread > 0, spread + 1, 0), least):
             chosen = (depth > 2) & ((n >= least) | (spread[pointer] >= depth - 1))
             depth, pointer, n = depth[chosen] - 1, pointer[chosen], n[chosen]
-            spelled = [words.dictionary.take(pa.array(np.where(at < depth, keys[pointer, at + 1], 1) - 1)) for at in range(LONGEST)]
-            spelled = [pc.if_else(pa.array(at < depth), each, pa.scalar(b"", pa.binary())) for at, each in enumerate(spelled)]
-            phrase = pc.binary_slice(pc.binary_join_element_wise(*spelled, b""), 0, -1).cast(pa.string())
-            yield pa.record_batch([langs.dictionary.take(pa.array(keys[pointer, 0] - 1)), phrase, pa.array(depth.astype(np.int32)), pa.array(n)], ["lang", "phrase", "words", "n"])
+            parts = [_spelled(np.where(at < depth, keys[pointer, at + 1], 0), shared.value, rare) for at in range(LONGEST)]
+            phrase = pc.binary_slice(pc.binary_join_element_wise(*parts, b""), 0, -1).cast(pa.string())
+            yield pa.record_batch([langs.take(pa.array(keys[pointer, 0] - 1)), phrase, pa.array(depth.astype(np.int32)), pa.array(n)], ["lang", "phrase", "words", "n"])
 
-    counted = dealt.repartitionById(parts, F.col("part")).select("lang", "text", "spread", "n").mapInArrow(run, "lang string, phrase string, words int, n long")
+    counted = dealt.repartitionById(parts, F.col("part")).drop("part").mapInArrow(run, "lang string, phrase string, words int, n long")
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
+def _spelled(numbers: np.ndarray, vocabulary: pa.Array, rare: pa.Array) -> pa.Array:
+    """Words of numbers, each with a space after it; nothing for 0."""
+    found = np.full(len(numbers), b"", object)
+    for chosen, words, first in (((numbers > 0) & (numbers <= NUMBERED), vocabulary, 1), (numbers > NUMBERED, rare, NUMBERED + 1)):
+        found[chosen] = words.take(pa.array(numbers[chosen] - first)).to_pylist()
+    return pa.array(found, pa.binary())
+
+
 def score(phrases: DataFrame, frequent: DataFrame, totals: DataFrame) -> DataFrame:
     """Each phrase with the cut whose halves explain it best, and the counts of both: ``l`` and ``r``.
 
@@ -240,13 +294,14 @@ def without_fragments(scored: DataFrame, phrases: DataFrame, percent: int = 100)
     return kept.drop("longer")
 
 
-def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:
+def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP, numbered: int = NUMBERED) -> DataFrame:
     """The ``top`` phrases of each language: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
 
     A-Z count as a-z.  Words end at spaces and tabs, and no phrase crosses punctuation or a line end.
     ``a`` counts the phrase, ``n`` all words of the language.  Documents without a language are mined
     together as ``und``; null and empty texts have no words.  Repeated rows count each time, and ties
-    are in the order of their bytes.  An empty table gives no rows; other columns are ignored.
+    are in the order of their bytes.  An empty table gives no rows; other columns are ignored.  Up to
+    ``numbered`` words, ``NUMBERED`` at most, travel as numbers; this changes no result.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -255,11 +310,11 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     totals, frequent = counted.where("word is null"), counted.where("word is not null")
     words = totals.agg(F.sum("n")).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), words // PART_WORDS)
-    # At most this many words can each hold so large a share of all.
-    common: dict[str, list[str]] = {}
-    for row in frequent.where(F.col("n") * 4 * parts > words).collect():
-        common.setdefault(row.lang, []).append(row.word)
-    phrases = count_phrases(suffixes(texts, _filter(frequent), common, parts), parts, least).checkpoint()
+    numbers, vocabulary = _vocabulary(frequent, numbered)
+    # At most 4 * parts words can each hold so large a share of all; they come first in the vocabulary.
+    common = min(frequent.where(F.col("n") * 4 * parts > words).count(), len(vocabulary))
+    dealt = suffixes(texts, _filter(frequent), numbers, common, parts)
+    phrases = count_phrases(dealt, vocabulary, common, parts, least).checkpoint()
     best = without_fragments(score(phrases, frequent, totals), phrases)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from edgetally.llm import collocations
 
 
@@ -46,11 +47,12 @@ def _rows():
     return [*rows, ("de", None), ("de", ""), ("en", "as it were so to speak " * 30), *rows[:20]]
 
 
-def test_equals_counting_every_phrase(spark):
+@pytest.mark.parametrize(("least", "numbered"), [(12, 7), (1, 50_000)])
+def test_equals_counting_every_phrase(spark, least, numbered):
     rows = _rows()
     docs = spark.createDataFrame([(lang, text, "x", 1) for lang, text in rows], "lang string, text string, phrase string, n int").repartition(3)
-    found = sorted(tuple(r) for r in collocations.collocations(docs, least=12, top=200).collect())
-    assert found == sorted(_expected(rows, 12, 200)) and len(found) > 200
+    found = sorted(tuple(r) for r in collocations.collocations(docs, least=least, top=200, numbered=numbered).collect())
+    assert found == sorted(_expected(rows, least, 200)) and len(found) > 200
 
 
 def test_long_texts_are_cut_between_pieces():
