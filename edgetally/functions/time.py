@@ -82,8 +82,15 @@ def in_period(df: DataFrame, period: str, as_of: _dt.datetime) -> DataFrame:
     return after(df, period_start(period, as_of))
 
 
-def trailing_days(df: DataFrame, days: int, as_of: _dt.datetime) -> DataFrame:
-    """Rows with ``ts > as_of − days`` (strict, no upper bound)."""
+def trailing_days(df: DataFrame, days: int, as_of: _dt.datetime | None) -> DataFrame:
+    """Rows with ``ts > as_of − days`` (strict, no upper bound).
+
+    Without ``as_of`` the clock is read whenever the result is computed, also if ``df`` became a view.
+    """
+    if as_of is None:
+        start = F.current_timestamp() - F.make_dt_interval(days=F.lit(days))
+        cond = F.col("ts") > start
+        return df.filter(cond & (F.col("dt") >= F.to_date(start)) if "dt" in df.columns else cond)
     return after(df, utc(as_of) - _dt.timedelta(days=days))
 
 

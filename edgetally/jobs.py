@@ -25,6 +25,7 @@ from edgetally.operators import responses as RS
 from edgetally.operators import rollup as RU
 from edgetally.operators import runs as RN
 from edgetally.operators import windows as W
+from edgetally.operators.drift import archive_drift as archive_differences
 from edgetally.plans import dashboard as D
 from edgetally.plans import reports as REP
 from edgetally.sources import archive as A
@@ -34,6 +35,8 @@ from edgetally.sources.tables import read_table, table_path
 AS_OF = _dt.datetime(2026, 7, 1, tzinfo=_dt.timezone.utc)
 # The upstream keeps 30 days of data: the window checked for gaps.
 RETENTION_DAYS = 30
+# When the ledger is shortened: late enough for the oldest landed runs to be past revoking.
+LEDGER_SHORTENED_AT = _dt.datetime(2026, 7, 24, tzinfo=_dt.timezone.utc)
 # Absolute window of the past-period report.
 WINDOW_SINCE = _dt.datetime(2026, 6, 1, tzinfo=_dt.timezone.utc)
 WINDOW_UNTIL = _dt.datetime(2026, 6, 15, tzinfo=_dt.timezone.utc)
@@ -218,6 +221,11 @@ def new_spam_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return REP.new_spam_paths(_archive(spark, tables_dir), AS_OF, days=1)
 
 
+def post_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests of each post per week since it first appeared."""
+    return REP.post_lifetimes(_archive(spark, tables_dir))
+
+
 def approx_distinct_spam_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct spam paths per zone and day, from a sketch (exact for small days)."""
     return REP.approx_distinct_spam_paths(_archive(spark, tables_dir))
@@ -366,6 +374,16 @@ def latest_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FB.latest_hours(FB.hourly_totals(_pulls(spark, tables_dir)), 50)
 
 
+def gapless_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hour of each zone's archive span, gaps filled from the fallback dataset where it has them."""
+    return FB.gapless_traffic(_archive(spark, tables_dir), FB.hourly_totals(_pulls(spark, tables_dir)))
+
+
+def archive_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which the archive differs from the landed answer that should stand."""
+    return archive_differences(_archive(spark, tables_dir), _batch(spark, tables_dir))
+
+
 def reconcile_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fallback totals beside the archive's sampled estimates per zone and hour."""
     return FB.reconcile_fallback(FB.hourly_totals(_pulls(spark, tables_dir)), _archive(spark, tables_dir))
@@ -441,6 +459,25 @@ def load_raw_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.read_archive(spark, path).select(*A.ARCHIVE_COLUMNS)
 
 
+def restate_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring outdated estimates in a copy of the archive to the current method; return it afterwards."""
+    from edgetally.plans.maintenance import restate_estimates as restate
+
+    path = _staged_archive(spark, tables_dir, "restate-estimates")
+    restate(spark, path)
+    return A.read_archive(spark, path).select(*A.ARCHIVE_COLUMNS)
+
+
+def ledger_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every landed pull into a new archive, then shorten its ledger; return the runs it still knows."""
+    from edgetally.plans.ingest import apply_pulls
+    from edgetally.plans.maintenance import shorten_ledger
+
+    path = f"{session.scratch_dir(spark, 'ledger-retention')}/archive"
+    apply_pulls(spark, path, _pulls(spark, tables_dir))
+    return shorten_ledger(spark, path, LEDGER_SHORTENED_AT, RETENTION_DAYS)
+
+
 def _as_stream_source(path: str) -> str:
     # A file stream watches a folder or a glob; a glob also covers a table stored as one file.
     return path.rstrip("/") + "*"

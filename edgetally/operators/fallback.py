@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from edgetally.operators.responses import HOUR_FORMAT, parse_pulls, whole_number
 from edgetally.operators.topk import top_k
+from edgetally.schema import FALLBACK
 
 
 def fallback_groups(pulls: DataFrame) -> DataFrame:
     """The winning fallback group per zone and hour (newest pull wins)."""
     groups = (
-        parse_pulls(pulls)
+        parse_pulls(pulls.filter(F.col("dataset") == FALLBACK))
         .filter(F.col("fallback").isNotNull())
         .select("pull_id", "zone", "pulled_at", F.explode("fallback").alias("g"))
         .select(
@@ -94,3 +95,25 @@ def reconcile_fallback(totals: DataFrame, archive: DataFrame) -> DataFrame:
             "ratio"
         ),
     )
+
+
+def gapless_traffic(archive: DataFrame, totals: DataFrame) -> DataFrame:
+    """Requests and bytes of every hour from a zone's first to its last archive row, and their ``source``.
+
+    Archive totals come first, then those of the fallback dataset; an hour that neither has is null.
+    Totals are never mixed.  Hours are laid out per zone and day, so that no task gets a whole history.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    stored = archive.groupBy("zone", F.date_trunc("hour", "ts").alias("ts")).agg(
+        F.sum("est_requests").cast("long").alias("requests"), F.sum("bytes").cast("long").alias("bytes")
+    )
+    spans = stored.groupBy("zone").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    days = spans.select("zone", "first", "last", F.explode(F.sequence(F.to_date("first"), F.to_date("last"))).alias("day"))
+    start, end = F.greatest("first", F.col("day").cast("timestamp")), F.least("last", F.col("day").cast("timestamp") + 23 * hour)
+    hours = days.select("zone", F.explode(F.sequence(start, end, hour)).alias("ts"))
+    sources = [("archive", stored), ("fallback", totals.select("zone", "ts", "requests", "bytes"))]
+    filled = hours
+    for name, rows in sources:
+        filled = filled.join(rows.select("zone", "ts", F.struct("requests", "bytes", F.lit(name).alias("source")).alias(name)), ["zone", "ts"], "left")
+    best = F.coalesce(*[F.col(name) for name, _ in sources])
+    return filled.select("zone", "ts", best.requests.alias("requests"), best.bytes.alias("bytes"), F.coalesce(best.source, F.lit("none")).alias("source"))

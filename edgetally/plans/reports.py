@@ -192,21 +192,21 @@ def top_countries(
     )
 
 
-def country_days(df: DataFrame, days: int, as_of: _dt.datetime, rules: list[Rule] | None = None) -> DataFrame:
+def country_days(df: DataFrame, days: int, as_of: _dt.datetime | None, rules: list[Rule] | None = None) -> DataFrame:
     """Legitimate successful traffic per country and zone over the last ``days`` days, no limit."""
     return country_totals(tm.trailing_days(df, days, as_of), rules).orderBy(
         "zone", F.desc("requests"), "country"
     )
 
 
-def top_blog_days(df: DataFrame, days: int, k: int, as_of: _dt.datetime, rules: list[Rule] | None = None) -> DataFrame:
+def top_blog_days(df: DataFrame, days: int, k: int, as_of: _dt.datetime | None, rules: list[Rule] | None = None) -> DataFrame:
     """Most-read posts per zone over the last ``days`` days (successful loads), top ``k``."""
     rows = successful(in_categories(classify(tm.trailing_days(df, days, as_of), rules), "blog"))
     totals = rows.groupBy("zone", "path").agg(F.sum("est_requests").cast("long").alias("requests"))
     return top_k(totals, ["zone"], [F.desc("requests"), F.asc("path")], k).select("zone", "rank", "path", "requests")
 
 
-def top_spam(df: DataFrame, days: int, k: int, as_of: _dt.datetime, rules: list[Rule] | None = None) -> DataFrame:
+def top_spam(df: DataFrame, days: int, k: int, as_of: _dt.datetime | None, rules: list[Rule] | None = None) -> DataFrame:
     """Scanner targets per zone: spam (path, status) pairs by requests over the last ``days`` days, any status."""
     rows = in_categories(classify(tm.trailing_days(df, days, as_of), rules), "spam")
     totals = rows.groupBy("zone", "path", "status").agg(F.sum("est_requests").cast("long").alias("requests"))
@@ -314,3 +314,22 @@ def rule_coverage(df: DataFrame, rules_df: DataFrame) -> DataFrame:
         "rows",
         "requests",
     )
+
+
+def post_lifetimes(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+    """How long each post keeps being read: requests per whole week since the day it first was.
+
+    Successful loads only.  ``share`` is the part of all requests of the post, null if it has none.
+    Rows are summed by day before a post's first day is looked up.
+    """
+    daily = (
+        successful(in_categories(classify(df, rules), "blog"))
+        .groupBy("zone", "path", F.to_date("ts").alias("d"))
+        .agg(F.sum("est_requests").cast("long").alias("requests"))
+    )
+    post = Window.partitionBy("zone", "path")
+    cohorts = daily.withColumns({"first_day": F.min("d").over(post), "total": F.sum("requests").over(post)})
+    week = F.floor(F.date_diff("d", "first_day") / 7).cast("int")
+    weekly = cohorts.groupBy("zone", "path", week.alias("week"), "first_day", "total").agg(F.sum("requests").cast("long").alias("requests"))
+    share = F.try_divide(F.col("requests").cast("double"), F.col("total").cast("double"))
+    return weekly.select("zone", "path", "week", "first_day", "requests", share.alias("share"))

@@ -27,7 +27,7 @@ VIEW_NAMES = [
 ]
 
 
-def views(archive: DataFrame, as_of: _dt.datetime, rules: list[Rule] | None = None) -> dict[str, DataFrame]:
+def views(archive: DataFrame, as_of: _dt.datetime | None, rules: list[Rule] | None = None) -> dict[str, DataFrame]:
     """The archive and its six named views as DataFrames."""
     return {
         "requests_hourly": archive.select(*ARCHIVE_COLUMNS),
@@ -41,9 +41,13 @@ def views(archive: DataFrame, as_of: _dt.datetime, rules: list[Rule] | None = No
 
 
 def register_views(
-    spark: SparkSession, archive: DataFrame, as_of: _dt.datetime, rules: list[Rule] | None = None
+    spark: SparkSession, archive: DataFrame, as_of: _dt.datetime | None, rules: list[Rule] | None = None
 ) -> list[str]:
-    """Register the archive and its views as temporary views; returns their names."""
+    """Register the archive and its views as temporary views; returns their names.
+
+    Without ``as_of``, the views of the last 30 days read the clock at each query, so a session that
+    lives for weeks never reports an old month.
+    """
     for name, df in views(archive, as_of, rules).items():
         df.createOrReplaceTempView(name)
     return list(VIEW_NAMES)

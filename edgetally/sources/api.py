@@ -4,8 +4,8 @@ Requests are rows of a DataFrame (``zone, dataset, since, until``), so a
 backfill of many zones and days is fetched by many tasks in parallel; each
 task sends its requests through a *transport* and lands the raw answers as
 rows ``(zone, dataset, since, until, pulled_at, http_status, body)``.  Nothing
-is parsed here: triage and unwrapping happen on the landed rows, so the API
-is asked once however many actions follow.
+is parsed here: triage and unwrapping happen on rows that have been written
+(``plans.collect`` does so), as every action on the answers asks the API again.
 
 The API token is read on the executors from an environment variable named by
 the caller; it never enters a query plan, a log line or a landed row.
@@ -22,12 +22,12 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgetally.functions import time as tm
 from edgetally.operators.windows import chunk
-from edgetally.schema import ADAPTIVE, FALLBACK, ROW_CAP
+from edgetally.schema import ADAPTIVE, FALLBACK, PULLS_SCHEMA, ROW_CAP
 
 TIMEOUT_SECONDS = 30
 LANDED_SCHEMA = (
@@ -100,7 +100,7 @@ class HttpTransport:
             return None, None
 
 
-def _fetch_partition(transport: Transport) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _fetch_partition(transport: Transport, keep: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -115,20 +115,25 @@ def _fetch_partition(transport: Transport) -> Callable[[Iterator[pd.DataFrame]],
                         "pulled_at": pd.Timestamp.now(tz="UTC"),
                         "http_status": status,
                         "body": body,
+                        **{name: request[name] for name in keep},
                     }
                 )
-            yield pd.DataFrame(out, columns=["zone", "dataset", "since", "until", "pulled_at", "http_status", "body"])
+            yield pd.DataFrame(out, columns=["zone", "dataset", "since", "until", "pulled_at", "http_status", "body", *keep])
 
     return run
 
 
-def fetch_responses(requests: DataFrame, transport: Transport, max_concurrency: int = 4) -> DataFrame:
+def fetch_responses(
+    requests: DataFrame, transport: Transport, max_concurrency: int = 4, keep: list[str] | None = None
+) -> DataFrame:
     """Send every request row (``zone, dataset, since, until`` plus any extra columns) and land the answers.
 
-    At most ``max_concurrency`` tasks call the API at once.
+    At most ``max_concurrency`` tasks call the API at once.  The result is lazy, so every action on it
+    asks again: write it before using it.  ``keep`` names extra columns carried onto the answers.
     """
+    kept = [f"{name} {requests.schema[name].dataType.simpleString()}" for name in keep or []]
     spread = requests.repartition(max_concurrency)
-    return spread.mapInPandas(_fetch_partition(transport), LANDED_SCHEMA)
+    return spread.mapInPandas(_fetch_partition(transport, keep or []), ", ".join([LANDED_SCHEMA, *kept]))
 
 
 def chunk_requests(spark: SparkSession, zone: str, since: _dt.datetime, until: _dt.datetime, dataset: str = ADAPTIVE) -> DataFrame:
@@ -155,18 +160,18 @@ def read_api(
     return fetch_responses(chunk_requests(spark, zone, since, until, dataset), transport, max_concurrency)
 
 
-def land(responses: DataFrame, run_id: int) -> DataFrame:
-    """Give answers the pull and run ids of the landing table.
+def pull_id(run_id: Column) -> Column:
+    """Id of a request, made of its run and what it asks for.
 
-    A pull id is made of the run and what was asked for: other runs never repeat it, and landing
-    the same answer again does.
+    Other runs never repeat it, and asking the same again does.
     """
-    asked = F.xxhash64(F.lit(run_id).cast("long"), "zone", "dataset", "since", "until")
-    numbered = responses.withColumn("pull_id", asked.bitwiseAND(F.lit(2**63 - 1)))
-    return numbered.select(
-        "pull_id", F.lit(run_id).cast("long").alias("run_id"), "zone", "dataset", "since", "until", "pulled_at",
-        "http_status", "body",
-    )
+    return F.xxhash64(run_id.cast("long"), "zone", "dataset", "since", "until").bitwiseAND(F.lit(2**63 - 1))
+
+
+def land(responses: DataFrame, run_id: int) -> DataFrame:
+    """Give answers the pull and run ids of the landing table."""
+    run = F.lit(run_id).cast("long")
+    return responses.withColumns({"pull_id": pull_id(run), "run_id": run}).select(*PULLS_SCHEMA.names)
 
 
 class ReplayTransport:

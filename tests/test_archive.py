@@ -128,6 +128,25 @@ def test_refused_run_leaves_archive_unchanged(spark, scratch):
     assert contents(spark, path) == before
 
 
+def test_refused_and_revoked_runs_keep_what_another_load_wrote(spark, scratch):
+    path = new_archive(spark, scratch, day_rows(1))
+    first = run_pulls(1, t(1, 4), t(1, 7), t(1, 7, 5), [group(iso(t(1, h)), path="/pull/") for h in (4, 5, 6)], pull_id=11)
+    IG.apply_pulls(spark, path, pulls_frame(spark, [first]))
+    IG.load_rollup(spark, path, archive(spark, [(t(1, 5), "/rollup/", "US", 200, 2, 1.0, 2, 5)]))
+    before = contents(spark, path)
+    failed = run_pulls(2, t(1, 4), t(1, 7), t(1, 8), None, status=500, raw="made-up failure")
+    IG.apply_pulls(spark, path, pulls_frame(spark, [failed]))
+    assert contents(spark, path) == before
+    # A late chunk that failed revokes the first run, which held hours 4 and 6 only.
+    late = run_pulls(1, t(1, 7), t(1, 8), t(1, 8), None, pull_id=12, status=429, raw="{}")
+    IG.apply_pulls(spark, path, pulls_frame(spark, [late]))
+    assert hours_of(spark, path, "/pull/") == [] and hours_of(spark, path, "/rollup/") == [5]
+    assert hours_of(spark, path, "/old/") == [h for h in range(24) if h != 5]
+    newer = run_pulls(3, t(1, 5), t(1, 6), t(1, 9), [group(iso(t(1, 5)), path="/newer/")])
+    IG.apply_pulls(spark, path, pulls_frame(spark, [newer]))
+    assert hours_of(spark, path, "/newer/") == [5] and hours_of(spark, path, "/rollup/") == []
+
+
 def test_rewrite_refuses_duplicate_keys(spark, scratch):
     path = new_archive(spark, scratch, day_rows(1))
     before = contents(spark, path)
