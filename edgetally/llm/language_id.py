@@ -170,7 +170,12 @@ def predict(docs: DataFrame, net: ByteNet | None) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, net: ByteNet | None, min_score: float = 0.3) -> DataFrame:
-    """Documents whose language is recognised, with all their columns."""
+    """Documents whose language is recognised, with all their columns.
+
+    Without a network, as no document has a label to learn from, none can be rejected and all stay.
+    """
+    if net is None:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

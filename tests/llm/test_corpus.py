@@ -223,3 +223,8 @@ def test_warc_records(spark):
     assert found["<urn:a>", "metadata"].block == "title: A & B\r\noutlink: /c\r\nhttp-header: Server: s\r\n"
     assert found["<urn:a>", "conversion"].source_digest == "sha1:X" and found["<urn:b>", "conversion"].block == ""
     assert found["<urn:a>", "conversion"].concurrent_to == found["<urn:a>", "metadata"].record_id
+
+
+def test_documents_stay_when_no_language_can_be_learned(docs, rows):
+    """None of these documents has a label."""
+    assert language_id.keep_identified(docs, language_id.fit(docs)).count() == len(rows)
