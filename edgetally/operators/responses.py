@@ -1,10 +1,10 @@
 """Landed API responses: triage, cap warnings, unwrapping and normalisation.
 
 A landed response is one row per API request (``pull_id``) with its window,
-HTTP status and raw JSON body.  Bodies are parsed once per plan with
-``from_json`` against the declared envelope; a ``_corrupt_record`` column
-catches bodies that are cut off or are not a JSON object, which would
-otherwise parse into null fields and look like an empty answer.
+HTTP status and raw JSON body.  The envelope is opened first: a body that is
+cut off or is not one JSON object is told apart from an empty answer there.
+Its data are then parsed against their declared schema, in which a value of
+another shape is null.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgetally.functions.estimates import estimate, usable_interval
-from edgetally.schema import ADAPTIVE, CORRUPT, ENVELOPE_SCHEMA, FALLBACK, ROW_CAP
+from edgetally.schema import ADAPTIVE, DATA_SCHEMA, FALLBACK, ROW_CAP
 
 OUTCOMES = ["http_error", "malformed", "graphql_error", "no_zone", "no_rows", "ok"]
 # Outcomes that abort a load; ``no_rows`` (an empty answer) does not.
@@ -43,19 +43,22 @@ def parse_pulls(pulls: DataFrame) -> DataFrame:
     zone's list for the pull's dataset is missing or empty), else ``ok``.
     The group list (``items``) is kept only for ``ok`` pulls.
     """
-    env = F.from_json(F.col("body"), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    # In brackets, text after the object or a second object makes the whole unreadable.
-    outer = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<struct<errors:string>>")
-    parsed = distinct_pulls(pulls).select(*PULL_META, env.alias("env"), outer.alias("outer"))
-    zones = F.col("env.data.viewer.zones")
+    # In brackets, text after the object or a second object makes the whole unreadable.  Only the two
+    # fields of the envelope are told apart here, so values of another shape inside spoil nothing else.
+    outer = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<struct<data:string,errors:string>>")
+    opened = distinct_pulls(pulls).select(*PULL_META, outer.alias("outer"))
+    answer = F.get(F.col("outer"), 0)
+    one_object = (F.size("outer") == 1) & answer.isNotNull()
+    parsed = opened.select(
+        *PULL_META,
+        F.coalesce(one_object, F.lit(False)).alias("readable"),
+        F.from_json(answer.getField("data"), DATA_SCHEMA).alias("data"),
+        F.from_json(answer.getField("errors"), "array<string>").alias("errors"),
+    )
+    errors, zones = F.col("errors"), F.col("data.viewer.zones")
     first_zone = F.get(zones, 0)
     adaptive = first_zone.getField(ADAPTIVE)
     fallback = first_zone.getField(FALLBACK)
-    error_text = F.get(F.col("outer"), 0).getField("errors")
-    errors = F.from_json(error_text, "array<string>")
-    one_object = (F.size("outer") == 1) & F.get(F.col("outer"), 0).isNotNull()
-    # Errors of another shape than expected do not make the rest of the answer unreadable.
-    unreadable = F.col(f"env.{CORRUPT}").isNotNull() & (F.coalesce(F.size(errors), F.lit(0)) <= 0) & ~F.coalesce(error_text.startswith("{"), F.lit(False))
     n_adaptive = F.coalesce(F.size(adaptive), F.lit(0))
     n_fallback = F.coalesce(F.size(fallback), F.lit(0))
     n_groups = F.when(F.col("dataset") == ADAPTIVE, n_adaptive).when(F.col("dataset") == FALLBACK, n_fallback).otherwise(
@@ -63,7 +66,7 @@ def parse_pulls(pulls: DataFrame) -> DataFrame:
     )
     outcome = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_error"))
-        .when(F.col("env").isNull() | ~F.coalesce(one_object, F.lit(False)) | unreadable, F.lit("malformed"))
+        .when(~F.col("readable"), F.lit("malformed"))
         .when(F.coalesce(F.size(errors), F.lit(0)) > 0, F.lit("graphql_error"))
         .when(F.coalesce(F.size(zones), F.lit(0)) == 0, F.lit("no_zone"))
         .when(n_groups == 0, F.lit("no_rows"))

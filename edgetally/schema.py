@@ -158,37 +158,26 @@ FALLBACK_GROUP = T.StructType(
     ]
 )
 
-CORRUPT = "_corrupt_record"
-
-# The response envelope; ``_corrupt_record`` catches bodies that are not a JSON object.
-ENVELOPE_SCHEMA = T.StructType(
+# The data of a response, below its envelope.
+DATA_SCHEMA = T.StructType(
     [
         T.StructField(
-            "data",
+            "viewer",
             T.StructType(
                 [
                     T.StructField(
-                        "viewer",
-                        T.StructType(
-                            [
-                                T.StructField(
-                                    "zones",
-                                    T.ArrayType(
-                                        T.StructType(
-                                            [
-                                                T.StructField(ADAPTIVE, T.ArrayType(ADAPTIVE_GROUP)),
-                                                T.StructField(FALLBACK, T.ArrayType(FALLBACK_GROUP)),
-                                            ]
-                                        )
-                                    ),
-                                )
-                            ]
+                        "zones",
+                        T.ArrayType(
+                            T.StructType(
+                                [
+                                    T.StructField(ADAPTIVE, T.ArrayType(ADAPTIVE_GROUP)),
+                                    T.StructField(FALLBACK, T.ArrayType(FALLBACK_GROUP)),
+                                ]
+                            )
                         ),
                     )
                 ]
             ),
-        ),
-        T.StructField("errors", T.ArrayType(T.StructType([T.StructField("message", T.StringType())]))),
-        T.StructField(CORRUPT, T.StringType()),
+        )
     ]
 )
