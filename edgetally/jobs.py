@@ -459,6 +459,15 @@ def load_raw_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.read_archive(spark, path).select(*A.ARCHIVE_COLUMNS)
 
 
+def archive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored figures per zone and day after loading every landed pull into a copy of the archive."""
+    from edgetally.plans.ingest import apply_pulls, read_summary
+
+    path = _staged_archive(spark, tables_dir, "archive-summary")
+    apply_pulls(spark, path, _pulls(spark, tables_dir))
+    return read_summary(spark, path)
+
+
 def restate_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring outdated estimates in a copy of the archive to the current method; return it afterwards."""
     from edgetally.plans.maintenance import restate_estimates as restate

@@ -81,6 +81,16 @@ def test_shortened_ledger_has_the_same_effect_later(spark, scratch):
     assert 1 in hours_of(spark, path, "/r1/") and 19 * 24 + 2 in hours_of(spark, path, "/r3/")
 
 
+def test_summary_stays_in_step_with_loads(spark, scratch):
+    path = new_archive(spark, scratch, day_rows(1) + day_rows(2) + day_rows(3))
+    IG.apply_pulls(spark, path, pulls_frame(spark, [run_pulls(1, t(2), t(3), t(3, 1), [])]))
+    figures = lambda: {r.d.day: (r.rows, r.hours, r.requests, r.since.hour, r.until.hour) for r in IG.read_summary(spark, path).collect()}
+    assert figures() == {1: (24, 24, 24, 0, 23), 3: (24, 24, 24, 0, 23)}
+    IG.load_rollup(spark, path, archive(spark, [(t(4, 5), p, "US", 200, 2, 1.0, 2, 5) for p in ("/a/", "/b/")]))
+    IG.apply_pulls(spark, path, pulls_frame(spark, [run_pulls(2, t(3, 0), t(3, 20), t(4, 1), [])]))
+    assert figures() == {1: (24, 24, 24, 0, 23), 3: (4, 4, 4, 20, 23), 4: (2, 1, 4, 5, 5)}
+
+
 def test_drift_counts_planted_differences_and_ends_with_a_load(spark, scratch):
     groups = [group(iso(t(1, 3)), path=p, country="US", count=2, interval=1.0, nbytes=9) for p in ("/a/", "/b/", "/c/")]
     pulls = pulls_frame(spark, [run_pulls(1, t(1, 3), t(1, 5), t(1, 6), groups)])
