@@ -17,6 +17,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +30,10 @@ from edgetally.session import scratch_dir
 
 CLASS_BITS = hash_counts.BITS
 FILTER_BITS = 26
-#: Sizes of one band differ by less than this, and linked sets lie in the same or the next band.
-_BAND = math.log(1.34)
+#: Pairs whose texts are unpacked at once.
+_TOGETHER = 32
+#: Nodes of a frequent key that are compared with each other in one go.
+_BLOCK = 512
 
 
 def node_of(hashes: np.ndarray) -> int:
@@ -38,7 +42,7 @@ def node_of(hashes: np.ndarray) -> int:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]):
-    for block in blocks(batches):
+    for block in blocks(batches, 1 << 20):
         yield block, shingle_sets(*utf8(block.column("text")))
 
 
@@ -50,8 +54,10 @@ def keys(hashes: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     rare, often = hashes[~is_frequent], hashes[is_frequent]
     found = [rare[:prefix]]
     if len(rare) < prefix:
-        band = int(math.log(n) / _BAND)
-        for size in (1.34**band, 1.34 ** (band + 1)):
+        # Linked sets lie in the same or the next band of sizes.
+        ratio = 100.5 / percent
+        band = int(math.log(n) / math.log(ratio))
+        for size in (ratio**band, ratio ** (band + 1)):
             groups = int(size / 16)
             if not groups:
                 found.append(often[: prefix - len(rare)])
@@ -69,17 +75,20 @@ def keys(hashes: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
 
 
 def sketch(hashes: np.ndarray) -> bytes:
-    """For each of about as many places as the set has shingles, whether an odd number fall there."""
-    places = 1 << max(6, len(hashes).bit_length())
+    """For each of 2 to 4 times as many places as the set has shingles, whether an odd number fall there."""
+    places = 2 << max(5, len(hashes).bit_length())
     return np.packbits(np.bincount((hashes & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1).tobytes()
 
 
-def may_link(a: bytes, b: bytes, n_a: int, n_b: int, percent: int) -> bool:
-    """False only if the sketches differ in more places than two linked sets have other shingles."""
-    a, b = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
-    size = min(len(a), len(b))
-    a, b = (np.bitwise_xor.reduce(x.reshape(-1, size), 0) for x in (a, b))
-    return int(np.bitwise_count(a ^ b).sum()) <= n_a + n_b - 2 * -(-percent * (n_a + n_b) // (100 + percent))
+def may_link(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
+    """For each pair of sketches (one a row), whether two linked sets of these sizes can have them.
+
+    Sketches differ in no more places than their sets have other shingles.
+    """
+    size = min(a.shape[1], b.shape[1])
+    a, b = (np.bitwise_xor.reduce(x.reshape(len(x), -1, size), 1) for x in (a, b))
+    differing = np.bitwise_count((a ^ b).view(np.uint64)).sum(1, dtype=np.int64)
+    return differing <= n_a + n_b - 2 * -(-percent * (n_a + n_b) // (100 + percent))
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,27 +124,98 @@ def _joined(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _plausible(pairs: DataFrame, sized: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches don't rule out a link."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("a_sketch", "b_sketch", "a_size", "b_size")))
-            yield batch.select(["a", "b"]).filter(pa.array([may_link(*row, percent) for row in rows], pa.bool_()))
+            widths = [pc.binary_length(batch.column(f"{end}_sketch")).to_numpy().astype(np.int64) for end in "ab"]
+            shape = widths[0] << 32 | widths[1]
+            for same in np.unique(shape):
+                part = batch.filter(pa.array(shape == same))
+                a, b = (np.frombuffer(b"".join(part.column(f"{end}_sketch").to_pylist()), np.uint8).reshape(part.num_rows, -1) for end in "ab")
+                n_a, n_b = (part.column(f"{end}_size").to_numpy() for end in "ab")
+                yield part.select(["a", "b"]).filter(pa.array(may_link(a, b, n_a, n_b, percent)))
 
     return _joined(pairs, sized.select("node", "size", "sketch")).mapInArrow(run, "a long, b long")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose complete sets are similar enough."""
+def _linked(pairs: DataFrame, packed: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose complete sets are similar enough; nodes come with a compressed text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for a, b in zip(batch.column("a_hashes"), batch.column("b_hashes")):
-                a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                linked.append(100 * both >= percent * (len(a) + len(b) - both))
+            for at in range(0, batch.num_rows, _TOGETHER):
+                part = batch.slice(at, _TOGETHER)
+                texts = [zstandard.decompress(text.as_py()) for end in "ab" for text in part.column(f"{end}_packed")]
+                sets = shingle_sets(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+                for a, b in zip(sets, sets[part.num_rows :]):
+                    both = len(np.intersect1d(a, b, assume_unique=True))
+                    linked.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return _joined(pairs, sets.dropDuplicates(["node"])).mapInArrow(run, "a long, b long")
+    return _joined(pairs, packed.dropDuplicates(["node"])).mapInArrow(run, "a long, b long")
+
+
+def _rooted(frame: DataFrame, roots: DataFrame, column: str, root: str) -> DataFrame:
+    """``frame`` with the component of the node in ``column``."""
+    return frame.join(roots.select(F.col("node").alias(column), F.col("root").alias(root)), column, "left").withColumn(root, F.coalesce(root, column))
+
+
+def _compared(rows: pa.RecordBatch, percent: int) -> pa.RecordBatch:
+    """Pairs of nodes of one group that may link and are in different components; groups are in order."""
+    group, own, inner, root, node, size = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("group", "own", "inner", "root", "node", "size"))
+    width = pc.binary_length(rows.column("sketch")).to_numpy()
+    sketches, place = {}, np.zeros(len(width), np.int64)
+    for one in np.unique(width).tolist():
+        same = width == one
+        place[same] = np.arange(same.sum())
+        sketches[one] = np.frombuffer(b"".join(rows.column("sketch").filter(pa.array(same)).to_pylist()), np.uint8).reshape(-1, one)
+    found, left = [np.zeros((2, 0), np.int64)], np.arange(len(group))
+    for step in range(1, len(group)):
+        left = left[left + step < len(group)]
+        left = left[group[left] == group[left + step]]
+        if not len(left):
+            break
+        right = left + step
+        fits = (root[left] != root[right]) & (inner[left] | (own[left] != own[right]))
+        fits &= np.minimum(size[left], size[right]) * 100 >= np.maximum(size[left], size[right]) * percent
+        a, b = left[fits], right[fits]
+        for one, other in {*zip(width[a].tolist(), width[b].tolist())}:
+            these = (width[a] == one) & (width[b] == other)
+            x, y = a[these], b[these]
+            close = may_link(sketches[one][place[x]], sketches[other][place[y]], size[x], size[y], percent)
+            found.append(np.stack([node[x[close]], node[y[close]]]))
+    found = np.sort(np.concatenate(found, 1), 0)
+    return pa.record_batch([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
+
+
+def _crossing(under: DataFrame, sized: DataFrame, percent: int) -> DataFrame:
+    """All pairs of nodes that share a key, are in different components and may link by their sketches.
+
+    A passage that documents share gives many keys with the same nodes; one of these keys will do.  Nodes
+    under a frequent key are split into blocks, and each task compares two blocks.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if held is not None:
+                batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+            group = batch.column("group").to_numpy()
+            last = int(np.searchsorted(group, group[-1])) if len(group) else 0
+            yield _compared(batch.slice(0, last), percent)
+            held = batch.slice(last)
+        if held is not None:
+            yield _compared(held, percent)
+
+    alike = under.groupBy("key").agg(F.count("*").alias("rows"), F.bit_xor("node").alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("hashes"))
+    chosen = alike.groupBy("rows", "nodes", "hashes").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("rows") / _BLOCK).alias("blocks"))
+    dealt = under.join(chosen, "key").withColumn("own", F.pmod("node", "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = dealt.select("node", "root", "own", (F.col("own") == F.col("other")).alias("inner"), F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
+    dealt = dealt.join(sized.select("node", "size", "sketch"), "node").repartition("group").sortWithinPartitions("group")
+    return dealt.mapInArrow(run, "a long, b long").distinct()
 
 
 def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -182,7 +262,7 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         return spark.sparkContext.broadcast(full.reshape(-1))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = _plausible(pairs, sized, percent).checkpoint()
+        pairs = pairs.checkpoint()
         needed = wanted(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
 
         def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,30 +270,25 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
             for block, sets in _sets(batches):
                 bits = ids(block) % (1 << FILTER_BITS)
                 chosen = np.flatnonzero(needed.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1)
-                found = {node: sets[i].tobytes() for i in chosen.tolist() if len(sets[i]) and (node := node_of(sets[i])) not in seen}
+                data, starts = utf8(block.column("text"))
+                found = {node: zstandard.compress(data[starts[i] : starts[i + 1]]) for i in chosen.tolist() if len(sets[i]) and (node := node_of(sets[i])) not in seen}
                 seen |= found.keys()
-                yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())], ["node", "hashes"])
+                yield pa.record_batch([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())], ["node", "packed"])
 
-        return _linked(pairs, texts.mapInArrow(complete, "node long, hashes binary"), percent).checkpoint()
+        return _linked(pairs, texts.mapInArrow(complete, "node long, packed binary"), percent).checkpoint()
 
     sized = members.where("node is not null").groupBy("node").agg(F.max("n_shingles").alias("size"), F.min("doc_id").alias("first_id"), F.max("sketch").alias("sketch"))
     # Each node against the first node under most of its keys.
     couples = shared.groupBy("node", "pivot").count().checkpoint()
     tried = couples.groupBy("node").agg(F.max_by("pivot", "count").alias("a")).select("a", F.col("node").alias("b"))
-    links = verified(tried)
+    links = verified(_plausible(tried, sized, percent))
     roots = components(links).checkpoint()
     # Under a key whose nodes are in several components, all pairs between these.
-    rooted = lambda frame, column: frame.join(roots.select(F.col("node").alias(column), F.col("root").alias(f"{column}_root")), column, "left").withColumn(f"{column}_root", F.coalesce(f"{column}_root", column))
-    parted = rooted(rooted(couples, "node"), "pivot").where("node_root <> pivot_root").select("node", "pivot")
+    parted = _rooted(_rooted(couples, roots, "node", "root"), roots, "pivot", "pivot_root").where("root <> pivot_root").select("node", "pivot")
     open_keys = shared.join(parted, ["node", "pivot"], "left_semi").select("key").distinct()
     under = shared.join(open_keys, "key", "left_semi").select("key", F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    under = rooted(under, "node").join(sized.select("node", "size"), "node").checkpoint()
-    left, right = (under.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("node", "node_root", "size"))) for side in "lr")
-    fits = (F.col("l_size") * 100 >= F.col("r_size") * percent) & (F.col("r_size") * 100 >= F.col("l_size") * percent)
-    crossing = left.join(right, "key").where(fits & (F.col("l_node_root") != F.col("r_node_root")) & (F.col("l_node") < F.col("r_node"))).select(F.col("l_node").alias("a"), F.col("r_node").alias("b")).distinct()
-    both = F.struct(F.least("a", "b"), F.greatest("a", "b"))
-    crossing = crossing.withColumn("pair", both).join(tried.select(both.alias("pair")), "pair", "left_anti").select("a", "b")
-    roots = components(links.union(verified(crossing)))
+    under = _rooted(under, roots, "node", "root").checkpoint()
+    roots = components(links.union(verified(_crossing(under, sized, percent))))
     named = sized.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = named.join(named.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("node", "component_id")
     return members.join(named, "node", "left").select(real_id(), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).select("doc_id", "n_shingles", real_id("component_id"))

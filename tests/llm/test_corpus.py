@@ -84,7 +84,8 @@ def test_keys_meet_for_every_similar_pair():
             b = np.unique(np.concatenate([a[changed:], rng.integers(0, 2**63, changed, np.uint64)]))
             if 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b)):
                 assert len(np.intersect1d(jaccard.keys(a, frequent, 75), jaccard.keys(b, frequent, 75)))
-                assert jaccard.may_link(jaccard.sketch(a), jaccard.sketch(b), len(a), len(b), 75)
+                first, second = (np.frombuffer(jaccard.sketch(s), np.uint8)[None] for s in (a, b))
+                assert jaccard.may_link(first, second, len(a), len(b), 75).all()
 
 
 def test_components_of_a_path(spark):
@@ -228,3 +229,25 @@ def test_warc_records(spark):
 def test_documents_stay_when_no_language_can_be_learned(docs, rows):
     """None of these documents has a label."""
     assert language_id.keep_identified(docs, language_id.fit(docs)).count() == len(rows)
+
+
+@pytest.mark.parametrize("percent", [50, 75])
+def test_similar_groups_of_many_near_copies(spark, monkeypatch, percent):
+    """Copies changed in random places: only some pairs link, and keys hold more nodes than a block."""
+    monkeypatch.setattr(jaccard, "_BLOCK", 8)
+    rng = np.random.default_rng(5)
+    original = [f"w{i}" for i in range(220)]
+    texts = []
+    for _ in range(60):
+        changed = {*rng.integers(0, 220, rng.integers(2, 14)).tolist()}
+        texts.append([f"x{rng.integers(10**9)}" if i in changed else word for i, word in enumerate(original)])
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    root = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = [new if r == old else r for r in root]
+    assert len(set(root)) > 1 or percent == 50
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard.similar_groups(docs, percent).collect()} == dict(enumerate(root))
