@@ -167,5 +167,5 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """
     kept = exact_groups(docs).where("doc_id <=> keep_id").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.col("text_sha256").alias("_digest"))
     plain = F.translate(F.coalesce(docs["text"], F.lit("")), WHITE_SPACE.decode(), "")
-    keyed = docs.withColumns({"_id": F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)), "_digest": F.sha2(plain, 256)})
-    return keyed.join(kept, ["_id", "_digest"], "left_semi").dropDuplicates(["_id", "_digest"]).select(docs.columns)
+    keyed = docs.select(F.struct("*").alias("row"), F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("_id"), F.sha2(plain, 256).alias("_digest"))
+    return keyed.join(kept, ["_id", "_digest"], "left_semi").dropDuplicates(["_id", "_digest"]).select("row.*")

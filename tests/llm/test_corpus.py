@@ -51,6 +51,11 @@ def test_exact_groups(docs, rows, none):
     assert exact_dedup.exact_groups(none).count() == 0
 
 
+def test_exact_copies_with_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "a b", "p", "q"), (2, "ab", "r", "s"), (3, "c", None, "t")], "doc_id long, text string, _id string, _digest string")
+    assert sorted(map(tuple, exact_dedup.drop_exact_copies(docs).collect())) == [(1, "a b", "p", "q"), (3, "c", None, "t")]
+
+
 def test_grace_partitions_spill_until_they_fit():
     texts = [f"text {i % 300}".encode() for i in range(1000)]
     records = [exact_dedup.Record(hashlib.sha256(t).digest(), t, 1, 9, i) for i, t in enumerate(texts)]
