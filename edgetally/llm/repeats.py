@@ -8,13 +8,16 @@ windows have equal smallest hashes, so pieces can be dealt out by them and match
 Of equal pieces in one block of documents, only those of the first document are sent; a passage that
 stands in a third of all documents is sent once for each block.  In each part, batches of pieces get
 suffix arrays, and an array merges with the last level as long as that is not much larger.  The
-arrays are then scanned against all levels for the first document that has each string.
+arrays are then scanned against all levels for the first document that has each string.  Parts grow in
+number, not in size, with the texts; a task works through its parts one after the other.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,8 @@ from edgetally.llm.texts import blocks, id_and_text, real_id, utf8
 LENGTH = 50
 ANCHOR = 8
 BATCH = 1 << 20
+#: Bytes of text for each part, and bytes in which equal pieces are sought before they are sent.
+PART, SENDER = 4 << 20, 16 << 20
 #: Texts of one id are told apart by so many values of their hash.
 TAGS = 1 << 16
 
@@ -115,7 +120,7 @@ def _unpack_numbers(packed: memoryview, size: int) -> tuple[np.ndarray, memoryvi
 
 def _deal(parts: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, 4 << 20):
+        for block in blocks(batches, SENDER):
             data, starts = utf8(block.column("text"))
             at, cut = 0, []
             for part in blocks(iter([block]), 2 << 20):
@@ -181,26 +186,31 @@ class _Batch:
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    levels, held, packed, size = Levels(), [], [], 0
-
-    def index() -> None:
-        batch = _Batch(packed)
-        if len(batch.order):
-            levels.add(batch.strings, batch.docs[batch.piece[batch.order]])
-        held.append(batch)
-
-    for rows in batches:
-        for item in rows.column("packed"):
-            packed.append(item.as_py())
-            size += len(packed[-1])
-            if size >= BATCH:
-                index()
-                packed, size = [], 0
-    if packed:
-        index()
-    for batch in held:
-        docs, tags, starts, ends = batch.removed(levels)
-        yield pa.record_batch([pa.array(docs, pa.int64()), *(pa.array(c.astype(np.int32)) for c in (tags, starts, ends))], ["doc_id", "tag", "start", "end"])
+    """Spans that earlier documents have; rows of one part follow each other."""
+    rows = (row for batch in batches for row in zip(batch.column("part").to_pylist(), batch.column("packed")))
+    for _, part in groupby(rows, itemgetter(0)):
+        levels, held = Levels(), []
+        for packed in _batched(value.as_py() for _, value in part):
+            batch = _Batch(packed)
+            if len(batch.order):
+                levels.add(batch.strings, batch.docs[batch.piece[batch.order]])
+            held.append(batch)
+        for batch in held:
+            docs, tags, starts, ends = batch.removed(levels)
+            yield pa.record_batch([pa.array(docs, pa.int64()), *(pa.array(c.astype(np.int32)) for c in (tags, starts, ends))], ["doc_id", "tag", "start", "end"])
+
+
+def _batched(values: Iterator[bytes]) -> Iterator[list[bytes]]:
+    """Lists of values with about ``BATCH`` bytes."""
+    held, size = [], 0
+    for value in values:
+        held.append(value)
+        size += len(value)
+        if size >= BATCH:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,9 +245,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     repeats of each other; rows without an id come after all others.  An empty table gives no rows.
     """
     texts = id_and_text(docs).withColumn("tag", F.pmod(F.xxhash64("text"), F.lit(TAGS)).cast("int"))
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = texts.mapInArrow(_deal(parts), "part int, packed binary").repartitionById(parts, F.col("part"))
-    spans = dealt.select("packed").mapInArrow(_match, "doc_id long, tag int, start int, end int")
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART
+    dealt = texts.mapInArrow(_deal(parts), "part int, packed binary").repartition("part").sortWithinPartitions("part")
+    spans = dealt.mapInArrow(_match, "doc_id long, tag int, start int, end int")
     spans = spans.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     kept = texts.join(spans, ["doc_id", "tag"], "left").select("doc_id", "text", "spans")
     return kept.mapInArrow(_keep, "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept_digest binary").select(real_id(), "n_bytes", "removed", "kept_digest")

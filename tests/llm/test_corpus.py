@@ -98,7 +98,8 @@ def test_components_of_a_path(spark):
     assert {r.node: r.root for r in components.components(links).collect()} == {**{i: 1 for i in range(1, 41)}, 50: 50, 60: 50}
 
 
-def test_repeated_passages(docs, rows, none):
+def test_repeated_passages(docs, rows, none, monkeypatch):
+    monkeypatch.setattr(repeats, "PART", 1 << 12)
     seen, expected = set(), {}
     for i, text in rows:
         raw = (text or "").encode()
