@@ -4,8 +4,8 @@ Sets are sorted so that shingles of rare classes come first.  Two sets that are
 a shingle in their prefixes.  A shingle of a rare class is a key by itself.  Where a prefix reaches
 into frequent classes, it is extended and pairs of frequent shingles are keys: frequent shingles fall
 into as many groups as the prefix is longer, so one group holds two shared ones.  Copies of a set are
-one node.  Nodes under a key are compared with the first of them; nodes that this leaves in different
-components are compared with each other.  Parity sketches, which bound how much two sets differ, leave
+one node.  Nodes under a key are compared with the first of them; where this leaves several components,
+all nodes that share such keys with the same first node are compared with each other.  Parity sketches, which bound how much two sets differ, leave
 few pairs; these are verified on complete sets.
 """
 
@@ -191,10 +191,10 @@ def _compared(rows: pa.RecordBatch, percent: int) -> pa.RecordBatch:
 
 
 def _crossing(under: DataFrame, sized: DataFrame, percent: int) -> DataFrame:
-    """All pairs of nodes that share a key, are in different components and may link by their sketches.
+    """All pairs of nodes under one key that are in different components and may link by their sketches.
 
-    A passage that documents share gives many keys with the same nodes; one of these keys will do.  Nodes
-    under a frequent key are split into blocks, and each task compares two blocks.
+    Of keys with the same nodes, one will do.  Nodes under a frequent key are split into blocks, and each
+    task compares two blocks.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,10 +283,11 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     tried = couples.groupBy("node").agg(F.max_by("pivot", "count").alias("a")).select("a", F.col("node").alias("b"))
     links = verified(_plausible(tried, sized, percent))
     roots = components(links).checkpoint()
-    # Under a key whose nodes are in several components, all pairs between these.
+    # Where the nodes of a key are in several components, all pairs between these.  Similar nodes share many
+    # keys but few pivots, so nodes meet under the pivots of such keys.
     parted = _rooted(_rooted(couples, roots, "node", "root"), roots, "pivot", "pivot_root").where("root <> pivot_root").select("node", "pivot")
     open_keys = shared.join(parted, ["node", "pivot"], "left_semi").select("key").distinct()
-    under = shared.join(open_keys, "key", "left_semi").select("key", F.explode(F.array("node", "pivot")).alias("node")).distinct()
+    under = shared.join(open_keys, "key", "left_semi").select(F.col("pivot").alias("key"), F.explode(F.array("node", "pivot")).alias("node")).distinct()
     under = _rooted(under, roots, "node", "root").checkpoint()
     roots = components(links.union(verified(_crossing(under, sized, percent))))
     named = sized.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
