@@ -286,3 +286,33 @@ def test_repeated_rollup_keeps_what_other_loads_wrote(spark, scratch):
         IG.load_rollup(spark, path, batch)
     assert hours_of(spark, path, "/first/") == [10]
     assert hours_of(spark, path, "/other/") == [15]
+
+
+def test_tasks_stay_small_with_few_shuffle_partitions(spark, scratch):
+    """Rows of one day are split by their size, although shuffles are to have a single partition."""
+    small = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    rows = spark.range(20_000).select(
+        F.lit("z1").alias("zone"),
+        (F.lit(t(1)) + F.make_interval(hours=F.col("id").cast("int") % 24)).alias("ts"),
+        F.concat(F.lit("/"), "id").alias("path"),
+        F.lit("DE").alias("country"),
+        F.lit(200).alias("status"),
+        *[F.lit(1).alias(name) for name in ("count", "sample_interval", "est_requests", "bytes")],
+    )
+    before = {key: spark.conf.get(key) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        path = IG.create_archive(spark, f"{scratch}/archive", rows)
+        assert len(spark.read.parquet(path).inputFiles()) > 1
+        IG.load_rollup(spark, path, rows)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    written = IG.read_or_empty_archive(spark, path)
+    assert len(written.inputFiles()) > 1 and written.count() == 20_000
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
