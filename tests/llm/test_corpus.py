@@ -257,3 +257,13 @@ def test_similar_groups_of_many_near_copies(spark, monkeypatch, percent):
     assert len(set(root)) > 1 or percent == 50
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert {r.doc_id: r.component_id for r in jaccard.similar_groups(docs, percent).collect()} == dict(enumerate(root))
+
+
+def test_links_of_a_group_grow_with_its_nodes():
+    """All 40 sets are similar to each other; one link for each node but the first joins them."""
+    texts = [" ".join(["changed" if i == at else f"w{i}" for i in range(100)]).encode() for at in range(40)]
+    sets = jaccard._unpacked(packed := [jaccard.zstandard.compress(text) for text in texts])
+    columns = {"group": [7] * 40, "own": [0] * 40, "inner": [True] * 40, "root": range(40), "node": range(40), "size": map(len, sets), "sketch": map(jaccard.sketch, sets), "packed": packed}
+    links = jaccard._compared(pa.RecordBatch.from_pydict({name: list(values) for name, values in columns.items()}), 75)
+    assert links.num_rows == 39
+    assert {*links.column("a").to_pylist(), *links.column("b").to_pylist()} == {*range(40)}
