@@ -267,3 +267,24 @@ def test_links_of_a_group_grow_with_its_nodes():
     links = jaccard._compared(pa.RecordBatch.from_pydict({name: list(values) for name, values in columns.items()}), 75)
     assert links.num_rows == 39
     assert {*links.column("a").to_pylist(), *links.column("b").to_pylist()} == {*range(40)}
+
+
+def test_windows_are_ruled_out_without_a_look_at_each():
+    """Random windows over few words: none that has enough of the item is lost, and nearly all others are ruled out."""
+    rng = np.random.default_rng(2)
+    vocabulary = decontaminate.words(*decontaminate.utf8(pa.array([" ".join(f"w{i}" for i in range(400))])))[0]
+    for size in (3, 30, 150):
+        item = decontaminate._Item(1, part := vocabulary[:size], frozenset(part.tolist()), part[:0])
+        features = np.unique((part >> decontaminate._SHIFT).astype(np.int64))
+        space = decontaminate._Space.__new__(decontaminate._Space)
+        space.items, space.words = [item], np.zeros((len(features) + 1, 1))
+        space.place = np.full(1 << decontaminate.hash_counts.BITS, len(features), np.int32)
+        space.place[features] = np.arange(len(features))
+        text = np.concatenate([rng.choice(vocabulary, 5000), part, rng.choice(vocabulary, 500)])
+        begin = np.arange(0, 5200, 10)
+        end = np.minimum(begin + rng.integers(1, 2 * size, len(begin)), len(text))
+        likely = space.may_share(0, (text >> decontaminate._SHIFT).astype(np.int64), begin, end, 0.6)
+        exact = np.array([item.may_share(text[a:b], 0.6) for a, b in zip(begin, end)])
+        assert exact.any() and likely[exact].all()
+        # Words of longer items share bits.
+        assert size > 64 or likely.sum() < exact.sum() + len(begin) / 10
