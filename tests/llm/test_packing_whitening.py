@@ -95,6 +95,21 @@ def test_whitening_equals_an_eigendecomposition(spark):
     assert whitening.identity_error(vectors, "v", model) < 1e-10
 
 
+def test_whitening_passes_do_not_start_a_task_for_each_small_partition(spark):
+    context = spark.sparkContext
+    rows = np.random.default_rng(5).normal(size=(400, 12)).tolist()
+    vectors = whitening.fixed_point(_vectors(spark, rows).repartition(90), "v", 64, 0).localCheckpoint()
+    context.setJobGroup("whitening passes", "")
+    try:
+        assert len(whitening.fit(vectors, "v").variances) == 12
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("whitening passes")]
+    stages = [stage for job in jobs for i in job.stageIds if (stage := tracker.getStageInfo(i))]
+    assert len(jobs) > 12 and sum(stage.numTasks >= 90 for stage in stages) <= 2
+
+
 def test_whitening_of_equal_variances_and_few_dimensions(spark):
     corners = [[a, b, 0, a] for a in (-1, 1) for b in (-1, 1)]
     square = whitening.fit(whitening.fixed_point(_vectors(spark, corners), "v", 64, 0), "v")
