@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import random
@@ -56,6 +57,17 @@ def test_exact_copies_with_clashing_columns(spark):
     assert sorted(map(tuple, exact_dedup.drop_exact_copies(docs).collect())) == [(1, "a b", "p", "q"), (3, "c", None, "t")]
 
 
+def test_copies_are_folded_in_small_blocks():
+    # Made-up texts of 1 MB, each twice in a row.
+    texts = [str(i // 2) * 1_000_000 for i in range(18)]
+    batch = pa.record_batch([pa.array(range(18), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    folded = list(exact_dedup._folded(iter([batch])))
+    assert max(block.nbytes for block in folded) < 5 << 20
+    assert sum(sum(block.column("copies").to_pylist()) for block in folded) == 18
+    settled = [row for block in exact_dedup._settled(iter(folded)) for row in block.to_pylist()]
+    assert sorted((row["keep_id"], row["copies"]) for row in settled) == [(i, 2) for i in range(0, 18, 2)]
+
+
 def test_grace_partitions_spill_until_they_fit():
     texts = [f"text {i % 300}".encode() for i in range(1000)]
     records = [exact_dedup.Record(hashlib.sha256(t).digest(), t, 1, 9, i) for i, t in enumerate(texts)]
@@ -146,6 +158,18 @@ def test_sentence_pieces(spark, docs, rows):
     assert all(found[i].ids == model.encode(text or "") and found[i].round_trip for i, text in rows)
 
 
+def test_workers_keep_no_encoder_after_encoding(spark, docs):
+    piece_lattice.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).collect()
+
+    def count(batches):
+        for batch in batches:
+            gc.collect()
+            held = sum(type(held).__name__ == "PieceEncoder" for held in gc.get_objects())
+            yield pa.record_batch([pa.array([held] * batch.num_rows, pa.int64())], ["held"])
+
+    assert {row.held for row in spark.range(0, 32, 1, 32).mapInArrow(count, "held long").collect()} == {0}
+
+
 def test_secrets(spark):
     # Made-up credentials.
     texts = ["é token = 'abc123XY' x", "AKIA" + "Q7" * 8, "AKIA" + "Q7" * 7, "0f" * 12, "PASSWORD:short", "ghp_" + "a1B2" * 9, None, ""]
