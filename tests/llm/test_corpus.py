@@ -158,6 +158,26 @@ def test_sentence_pieces(spark, docs, rows):
     assert all(found[i].ids == model.encode(text or "") and found[i].round_trip for i, text in rows)
 
 
+def test_every_word_passes_the_lattice(spark, monkeypatch):
+    import sentencepiece
+
+    # Made-up words that occur once, among repeated and missing ids, and runs longer than a word may be.
+    draw = random.Random(5)
+    texts = ["the " + " ".join("".join(draw.choices("aeinorst\u00e9\u65e5", k=9)) for _ in range(4)) for _ in range(600)]
+    texts += ["-" * 100, "entertain" * 20, " " * 70 + "x", "", None]
+    docs = spark.createDataFrame([(None if i % 7 == 0 else i // 2, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    passed, fold = [], piece_lattice.fold_lattice
+    monkeypatch.setattr(piece_lattice, "DICTIONARY_WORDS", 50)
+    monkeypatch.setattr(piece_lattice, "fold_lattice", lambda words, pieces: passed.append(words) or fold(words, pieces))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = piece_lattice.encode(docs, path).collect()
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    expected = [(None if i % 7 == 0 else i // 2, model.encode(text or ""), True) for i, text in enumerate(texts)]
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected))
+    letters = set("".join(row.word for row in passed[0].collect()))
+    assert letters >= set("aeinorst\u00e9\u65e5") and passed[0].where("n = 1").count() > 1000
+
+
 def test_workers_keep_no_encoder_after_encoding(spark, docs):
     piece_lattice.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).collect()
 
